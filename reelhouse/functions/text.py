@@ -22,10 +22,11 @@ def decimal_text(col: str | Column) -> Column:
     """Read text as a decimal number (double); blanks around it are ignored.
 
     Anything that is not a plain decimal number (``n/a``, ``-``, ``1h 42m``,
-    ``NaN``, exponents) gives null instead of failing under ANSI mode.
+    ``NaN``, exponents) gives null instead of failing under ANSI mode. The
+    regex only validates; the cast itself skips the surrounding blanks.
     """
     c = as_column(col)
-    return F.when(c.rlike(DECIMAL_TEXT), F.regexp_extract(c, DECIMAL_TEXT, 1).try_cast("double"))
+    return F.when(c.rlike(DECIMAL_TEXT), c.try_cast("double"))
 
 
 def round_half_up(col: str | Column, scale: int = 2) -> Column:

@@ -27,16 +27,17 @@ ISO_DATE_OR_DATE_TIME = (
 
 
 def _canonical_instant(c: Column, pattern: str) -> Column:
-    date = F.regexp_extract(c, pattern, 1)
-    time = F.regexp_extract(c, pattern, 2)
-    zone = F.regexp_extract(c, pattern, 3)
-    text = F.concat(
-        date,
-        F.lit("T"),
-        F.when(time == "", F.lit("00:00:00")).otherwise(time),
-        F.when(zone == "", F.lit("Z")).otherwise(zone),
-    )
-    return F.when(c.rlike(pattern), text.try_cast("timestamp"))
+    """Validate with one anchored regex, then let Spark's cast parse the text.
+
+    The cast reads a space or T separator, a fraction and an offset; a missing
+    offset would mean the session time zone, so ``Z`` is appended instead. In
+    validated text an offset is either a final ``Z`` or a sign six characters
+    from the end, which plain string functions detect cheaply.
+    """
+    has_zone = c.endswith("Z") | F.substring(c, -6, 1).isin("+", "-")
+    bare_date = F.length(c) == F.lit(10)
+    suffix = F.when(bare_date, F.lit("T00:00:00Z")).when(has_zone, F.lit("")).otherwise(F.lit("Z"))
+    return F.when(c.rlike(pattern), F.concat(c, suffix).try_cast("timestamp"))
 
 
 def parse_utc_instant(col: str | Column) -> Column:

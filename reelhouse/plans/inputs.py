@@ -24,6 +24,8 @@ from reelhouse.plans.normalize import (
     normalize_users,
 )
 
+from reelhouse.sources.readers import spread
+
 SOURCES = ("streams", "users", "movies", "authors", "books", "reviews")
 
 
@@ -41,7 +43,8 @@ class RawFolder:
         return read_input(self.spark, self.folder, name)
 
     def streams(self) -> DataFrame:
-        return normalize_streams(self.raw("streams"))
+        """Sessions; the export is the one large input, so its scan is spread."""
+        return normalize_streams(spread(self.raw("streams")))
 
     def users(self) -> DataFrame:
         return normalize_users(latest_snapshot(self.raw("users")))

@@ -136,10 +136,10 @@ def adaptations_by_nationality(
 
 
 def mean_session_minutes(streams: DataFrame) -> DataFrame:
-    """Mean of per-session minutes rounded to 2 places, rounded again."""
-    timed = streams.where(F.col("start_at").isNotNull() & F.col("end_at").isNotNull())
+    """Mean of per-session minutes rounded to 2 places, rounded again.
+    Sessions with a null bound have null minutes, which ``avg`` skips."""
     minutes = round_half_up(elapsed_whole_seconds("start_at", "end_at") / F.lit(60.0), 2)
-    return timed.agg(round_half_up(F.avg(minutes), 2).alias("minutes"))
+    return streams.agg(round_half_up(F.avg(minutes), 2).alias("minutes"))
 
 
 def median_session_gb(streams: DataFrame) -> DataFrame:
