@@ -578,6 +578,21 @@ WHERE (SELECT min(ingest_id) FROM report WHERE ambiguous = 1) IS NULL
 """
 )
 
+VIEWER_SESSION_STREAKS_SQL = with_prelude(
+    """
+WITH days AS (
+  SELECT DISTINCT user_email, CAST(start_at AS DATE) AS day FROM sessions
+  WHERE user_email IS NOT NULL AND start_at IS NOT NULL),
+runs AS (
+  SELECT user_email, day - CAST(row_number() OVER (PARTITION BY user_email ORDER BY day) AS INTEGER) AS run, day
+  FROM days),
+lengths AS (SELECT user_email, run, count(*) AS days, min(day) AS first_day FROM runs GROUP BY ALL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY user_email ORDER BY days DESC, first_day) AS pick FROM lengths)
+SELECT user_email, days AS longest_streak_days, first_day AS streak_start FROM ranked WHERE pick = 1
+"""
+)
+
 ORACLE_SQL = {
     "load_streams": LOAD_STREAMS_SQL,
     "load_users": LOAD_USERS_SQL,
@@ -631,4 +646,5 @@ ORACLE_SQL = {
     "adaptations_by_label_month": ADAPTATIONS_BY_LABEL_MONTH_SQL,
     "top_reviewed_movies": TOP_REVIEWED_MOVIES_SQL,
     "book_delivery_changes": BOOK_DELIVERY_CHANGES_SQL,
+    "viewer_session_streaks": VIEWER_SESSION_STREAKS_SQL,
 }

@@ -13,7 +13,7 @@ scans use the two-level operators of :mod:`reelhouse.operators.intervals`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions import (
@@ -325,6 +325,32 @@ def co_viewed_titles(
     )
 
 
+def viewer_session_streaks(streams: DataFrame) -> DataFrame:
+    """Per viewer, the longest run of consecutive UTC days with a session start,
+    and the first day of that run (the earliest such run on ties).
+
+    Viewing is reduced to distinct (viewer, day) first, so the window per
+    viewer holds at most one row per day of the period; consecutive days share
+    ``day - row_number``, which names each run."""
+    days = (
+        streams.where(F.col("user_email").isNotNull() & F.col("start_at").isNotNull())
+        .select("user_email", utc_date("start_at").alias("day"))
+        .distinct()
+    )
+    order = F.row_number().over(Window.partitionBy("user_email").orderBy("day"))
+    runs = (
+        days.withColumn("run", F.date_sub("day", order))
+        .groupBy("user_email", "run")
+        .agg(F.count(F.lit(1)).cast("long").alias("days"), F.min("day").alias("first_day"))
+    )
+    best = Window.partitionBy("user_email").orderBy(F.col("days").desc(), F.col("first_day").asc())
+    return (
+        runs.withColumn("pick", F.row_number().over(best))
+        .where(F.col("pick") == 1)
+        .select("user_email", F.col("days").alias("longest_streak_days"), F.col("first_day").alias("streak_start"))
+    )
+
+
 QUARANTINE_REASONS = ("bad_start", "bad_end", "negative_length", "bad_size")
 
 

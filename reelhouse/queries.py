@@ -287,6 +287,10 @@ def co_viewed_titles(spark: SparkSession, folder: str) -> DataFrame:
     return viewing.co_viewed_titles(_raw(spark, folder).streams())
 
 
+def viewer_session_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    return viewing.viewer_session_streaks(_raw(spark, folder).streams())
+
+
 # Snapshots -----------------------------------------------------------------------
 
 
