@@ -96,6 +96,8 @@ def sessionize(
         epoch_micros(start).alias("s"),
         epoch_micros(end).alias("e"),
     ).withColumn("bucket", F.floor(F.col("s") / F.lit(bucket_micros)))
+    # One shuffle by cell feeds both the cell summaries and the in-cell scans.
+    rows = rows.repartition("k", "bucket")
 
     # Latest end over all earlier buckets of the key.
     earlier_buckets = Window.partitionBy("k").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)

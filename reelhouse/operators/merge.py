@@ -33,7 +33,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BASE_ORDER = ""  # sorts before every delivery id
@@ -151,40 +151,39 @@ def delivery_changes(
     key it holds that an earlier delivery holds: the count fixed by the first
     delivery holding the key. Deliveries from the first ambiguous one on are
     left out, as they are never applied.
+
+    One aggregation per (key, delivery) feeds everything; the report has one
+    row per delivery, so the cut at the first ambiguous delivery is a window
+    over those few rows.
     """
     rows = deliveries.select(*keys, F.col(order_col).cast("string").alias(_ORDER))
     if base is not None:
         rows = base.select(*keys, F.lit(BASE_ORDER).alias(_ORDER)).unionByName(rows)
-    present = _all_keys_present(keys)
-    per_delivery = rows.where(present).groupBy(*keys, _ORDER).agg(F.count(F.lit(1)).alias(_COUNT))
-    per_key = per_delivery.groupBy(*keys).agg(
-        F.min(_ORDER).alias(_FIRST), F.min_by(_COUNT, _ORDER).alias(_FIRST_COUNT)
+    per_delivery = (
+        rows.groupBy(*keys, _ORDER)
+        .agg(F.count(F.lit(1)).alias(_COUNT))
+        .withColumn("__keyed", _all_keys_present(keys))
     )
-    joined = per_delivery.join(per_key, keys)
-    later = F.col(_ORDER) > F.col(_FIRST)
-    keyed = joined.groupBy(_ORDER).agg(
-        F.sum(_COUNT).alias("rows"),
-        F.sum(F.when(~later, F.col(_COUNT)).otherwise(F.lit(0))).alias("inserted"),
-        F.sum(F.when(later, F.col(_FIRST_COUNT)).otherwise(F.lit(0))).alias("updated"),
-        F.max(F.when(later & (F.col(_COUNT) > 1), F.lit(1)).otherwise(F.lit(0))).alias("ambiguous"),
+    per_key = (
+        per_delivery.where("__keyed")
+        .groupBy(*keys)
+        .agg(F.min(_ORDER).alias(_FIRST), F.min_by(_COUNT, _ORDER).alias(_FIRST_COUNT))
     )
-    unkeyed = rows.where(~present).groupBy(_ORDER).agg(F.count(F.lit(1)).alias("null_rows"))
-    every = rows.select(_ORDER).distinct()
+    joined = per_delivery.join(per_key, keys, "left")
+    later = F.col("__keyed") & (F.col(_ORDER) > F.col(_FIRST))
     report = (
-        every.join(keyed, _ORDER, "left")
-        .join(unkeyed, _ORDER, "left")
-        .where(F.col(_ORDER) != F.lit(BASE_ORDER))
-        .select(
-            F.col(_ORDER).alias(order_col),
-            (F.coalesce("rows", F.lit(0)) + F.coalesce("null_rows", F.lit(0))).cast("long").alias("rows"),
-            (F.coalesce("inserted", F.lit(0)) + F.coalesce("null_rows", F.lit(0))).cast("long").alias("inserted"),
-            F.coalesce("updated", F.lit(0)).cast("long").alias("updated"),
-            F.coalesce("ambiguous", F.lit(0)).alias("__ambiguous"),
+        joined.groupBy(_ORDER)
+        .agg(
+            F.sum(_COUNT).cast("long").alias("rows"),
+            F.sum(F.when(later, F.lit(0)).otherwise(F.col(_COUNT))).cast("long").alias("inserted"),
+            F.sum(F.when(later, F.col(_FIRST_COUNT)).otherwise(F.lit(0))).cast("long").alias("updated"),
+            F.max(later & (F.col(_COUNT) > 1)).alias("__ambiguous"),
         )
+        .where(F.col(_ORDER) != F.lit(BASE_ORDER))
     )
-    first_failed = report.where(F.col("__ambiguous") == 1).select(F.min(order_col).alias("f"))
+    first_failed = F.min(F.when(F.col("__ambiguous"), F.col(_ORDER))).over(Window.partitionBy())
     return (
-        report.join(first_failed, how="left", on=F.lit(True))
-        .where(F.col("f").isNull() | (F.col(order_col) < F.col("f")))
-        .drop("f", "__ambiguous")
+        report.withColumn("__failed", first_failed)
+        .where(F.col("__failed").isNull() | (F.col(_ORDER) < F.col("__failed")))
+        .select(F.col(_ORDER).alias(order_col), "rows", "inserted", "updated")
     )

@@ -9,6 +9,7 @@ from the stored catalog tables.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,7 @@ from reelhouse.plans.normalize import (
 )
 
 from reelhouse.sources.readers import spread
+from reelhouse.storage.tables import Warehouse, storage_root
 
 SOURCES = ("streams", "users", "movies", "authors", "books", "reviews")
 
@@ -34,32 +36,65 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def fingerprint(spark: SparkSession, df: DataFrame) -> str:
+    """Identity of a dataset's files: their paths, sizes and modification
+    times (a file listing; no data is read)."""
+    files = sorted(df.inputFiles())
+    stats = spark.read.format("binaryFile").load(files).select("path", "length", "modificationTime")
+    listing = sorted((r["path"], r["length"], str(r["modificationTime"])) for r in stats.collect())
+    return hashlib.sha1(repr(listing).encode()).hexdigest()[:16]
+
+
 @dataclass(frozen=True)
 class RawFolder:
+    """Raw inputs in ``folder`` and the catalog tables the loaders make of them.
+
+    With ``stored=True`` (the default) each normalised table is built once per
+    version of its raw files and kept under the session's ``spark.checkpoint.dir``,
+    as the load jobs keep the catalog tables: later queries read parsed,
+    column-pruned Parquet with filter pushdown instead of parsing the raw text
+    again. ``stored=False`` keeps everything in one plan over the raw files.
+    """
+
     spark: SparkSession
     folder: str
+    stored: bool = True
 
     def raw(self, name: str) -> DataFrame:
         return read_input(self.spark, self.folder, name)
 
+    def _table(self, name: str, build) -> DataFrame:
+        if not self.stored:
+            return build(self.raw(name))
+        raw = self.raw(name)
+        store = Warehouse(self.spark, f"{storage_root(self.spark)}/reelhouse/inputs/{fingerprint(self.spark, raw)}")
+        stored = store.read(name)
+        if stored is None:
+            stored = store.write(name, build(raw), register=False)
+        return stored
+
     def streams(self) -> DataFrame:
-        """Sessions; the export is the one large input, so its scan is spread."""
-        return normalize_streams(spread(self.raw("streams")))
+        """Sessions; the export is the one large input, so its scan is spread
+        before parsing, and the stored copy is sorted by start within files so
+        that time filters skip row groups."""
+        return self._table("streams", lambda raw: normalize_streams(spread(raw)).sortWithinPartitions("start_at"))
 
     def users(self) -> DataFrame:
-        return normalize_users(latest_snapshot(self.raw("users")))
+        return self._table("users", lambda raw: normalize_users(latest_snapshot(raw)))
 
     def movies(self) -> DataFrame:
-        return normalize_movies(latest_snapshot(self.raw("movies")))
+        return self._table("movies", lambda raw: normalize_movies(latest_snapshot(raw)))
 
     def authors(self) -> DataFrame:
-        rows = normalize_authors(self.raw("authors"), keep=("ingest_id",))
-        return replay_upserts(rows, ["name"]).table
+        return self._table(
+            "authors", lambda raw: replay_upserts(normalize_authors(raw, keep=("ingest_id",)), ["name"]).table
+        )
 
     def books(self) -> DataFrame:
-        rows = normalize_books(self.raw("books"), keep=("ingest_id",))
-        return replay_upserts(rows, ["name"]).table
+        return self._table("books", lambda raw: replay_upserts(normalize_books(raw, keep=("ingest_id",)), ["name"]).table)
 
     def reviews(self) -> DataFrame:
-        rows = normalize_reviews(self.raw("reviews"), keep=("ingest_id",))
-        return replay_upserts(rows, ["created_at"]).table
+        return self._table(
+            "reviews",
+            lambda raw: replay_upserts(normalize_reviews(raw, keep=("ingest_id",)), ["created_at"]).table,
+        )

@@ -100,8 +100,13 @@ class Warehouse:
         commit = self.latest_commit(name)
         return sorted(commit["deliveries"] or []) if commit else []
 
-    def write(self, name: str, df: DataFrame, deliveries: list[str] | None = None) -> DataFrame:
-        """Store ``df`` as the new content (rows and schema) of table ``name``."""
+    def write(
+        self, name: str, df: DataFrame, deliveries: list[str] | None = None, register: bool = True
+    ) -> DataFrame:
+        """Store ``df`` as the new content (rows and schema) of table ``name``.
+
+        With ``register=False`` the catalog is left alone and the stored rows
+        are returned read from their folder (see :meth:`read`)."""
         version = new_version()
         location = self._location(name, version)
         df.write.mode("errorifexists").parquet(location)
@@ -109,9 +114,17 @@ class Warehouse:
             [(name, version, location, deliveries, dt.datetime.now(dt.timezone.utc))], COMMIT_SCHEMA
         )
         commit.coalesce(1).write.mode("append").parquet(self.commits_path)
+        if not register:
+            return self.spark.read.parquet(location)
         self.register(name, location)
         return self.spark.table(name)
 
+    def read(self, name: str) -> DataFrame | None:
+        """The newest committed content of ``name``, read from its folder
+        without going through the catalog, or None."""
+        commit = self.latest_commit(name)
+        return None if commit is None else self.spark.read.parquet(commit["location"])
+
     def register(self, name: str, location: str) -> None:
         """Point catalog name ``name`` at ``location``; never changes rows.
 
