@@ -303,10 +303,12 @@ def co_viewed_titles(
     )
     popular = watched.groupBy("movie_title").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_viewers)
     kept = watched.join(popular.select("movie_title"), "movie_title", "left_semi")
-    fanout = kept.groupBy("user_email").agg(
-        F.least(F.lit(max_fanout), F.ceil(F.count(F.lit(1)) / F.lit(titles_per_task))).cast("long").alias("fanout")
+    # A viewer's distinct titles are bounded by the catalogue, so counting them
+    # in a window per viewer is bounded too.
+    titles_of_viewer = F.count(F.lit(1)).over(Window.partitionBy("user_email"))
+    with_fanout = kept.withColumn(
+        "fanout", F.least(F.lit(max_fanout), F.ceil(titles_of_viewer / F.lit(titles_per_task))).cast("long")
     )
-    with_fanout = kept.join(fanout, "user_email")
     left = with_fanout.select(
         "user_email",
         F.col("movie_title").alias("title_a"),
