@@ -25,7 +25,8 @@ one set of aggregations and one join, whatever the number of deliveries:
   holds it.
 
 :func:`replay_upserts` computes that form; :func:`merge_into` is the one-delivery
-case. Both are lazy apart from one scalar: the earliest ambiguous delivery.
+case. Both are lazy apart from one small job that lists the deliveries and
+finds the earliest ambiguous one (one row per delivery reaches the driver).
 """
 
 from __future__ import annotations
@@ -98,10 +99,16 @@ def replay_upserts(
     firsts = per_delivery.groupBy(*keys).agg(F.min(_ORDER).alias(_FIRST))
     ambiguous = (
         per_delivery.join(firsts, keys)
-        .where((F.col(_ORDER) > F.col(_FIRST)) & (F.col(_COUNT) > 1))
-        .agg(F.min(_ORDER).alias("failed"))
+        .groupBy(_ORDER)
+        .agg(F.max((F.col(_ORDER) > F.col(_FIRST)) & (F.col(_COUNT) > 1)).alias("__ambiguous"))
+    )
+    # One row per delivery (metadata): which exist and which are ambiguous.
+    status = rows.select(_ORDER).distinct().join(ambiguous, _ORDER, "left").collect()
+    failures = [r[_ORDER] for r in status if r["__ambiguous"]]
+    failed = min(failures) if failures else None
+    applied = sorted(
+        r[_ORDER] for r in status if r[_ORDER] != BASE_ORDER and (failed is None or r[_ORDER] < failed)
     )
-    failed = ambiguous.first()["failed"]
 
     if failed is not None:
         keyed = keyed.where(F.col(_ORDER) < F.lit(failed))
@@ -117,11 +124,6 @@ def replay_upserts(
     copies = F.when(F.col(_FIRST) == F.col(_LAST), F.lit(1)).otherwise(F.col(_FIRST_COUNT))
     final_keyed = latest.withColumn("__copy", F.explode(F.sequence(F.lit(1), copies))).select(*columns)
     table = final_keyed.unionByName(unkeyed.select(*columns))
-
-    order_values = deliveries.select(F.col(order_col).cast("string").alias(_ORDER)).distinct()
-    if failed is not None:
-        order_values = order_values.where(F.col(_ORDER) < F.lit(failed))
-    applied = sorted(r[_ORDER] for r in order_values.collect())
     return ReplayResult(table=table, applied=applied, failed=failed)
 
 

@@ -13,6 +13,7 @@ import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelhouse.operators.merge import replay_upserts
 from reelhouse.plans.normalize import (
@@ -36,13 +37,16 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def fingerprint(spark: SparkSession, df: DataFrame) -> str:
-    """Identity of a dataset's files: their paths, sizes and modification
-    times (a file listing; no data is read)."""
-    files = sorted(df.inputFiles())
-    stats = spark.read.format("binaryFile").load(files).select("path", "length", "modificationTime")
-    listing = sorted((r["path"], r["length"], str(r["modificationTime"])) for r in stats.collect())
-    return hashlib.sha1(repr(listing).encode()).hexdigest()[:16]
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """Identity of a dataset's files: a hash over their paths, sizes and
+    modification times, combined on the executors (a file listing; no data is
+    read and only one value reaches the driver)."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path)
+    row = files.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")).alias("h"),
+    ).first()
+    return hashlib.sha1(f"{path}|{row['n']}|{row['h']}".encode()).hexdigest()[:16]
 
 
 @dataclass(frozen=True)
@@ -67,7 +71,8 @@ class RawFolder:
         if not self.stored:
             return build(self.raw(name))
         raw = self.raw(name)
-        store = Warehouse(self.spark, f"{storage_root(self.spark)}/reelhouse/inputs/{fingerprint(self.spark, raw)}")
+        identity = fingerprint(self.spark, f"{self.folder.rstrip('/')}/{name}.parquet")
+        store = Warehouse(self.spark, f"{storage_root(self.spark)}/reelhouse/inputs/{identity}")
         stored = store.read(name)
         if stored is None:
             stored = store.write(name, build(raw), register=False)

@@ -89,33 +89,42 @@ class DeliveryHistory:
         ``ingest_id`` column and each of its values is a delivery. Returns the
         delivery rows recorded. Raises :class:`DeliveryAlreadyLanded` if any id
         is already in the record; nothing is written then.
+
+        The input is read once, by the write; row counts per delivery come
+        from the written files (the partition values and Parquet footers).
         """
+        landed = self.deliveries(source).select("ingest_id")
         if ingest_id is not None:
             df = df.withColumn("ingest_id", F.lit(ingest_id))
-            ids = self.spark.createDataFrame([(ingest_id, df.count())], "ingest_id string, rows long")
+            repeated = landed.where(F.col("ingest_id") == ingest_id).limit(1).collect()
         else:
-            ids = df.groupBy("ingest_id").agg(F.count(F.lit(1)).alias("rows"))
-        ids = ids.cache()
-        try:
-            repeated = ids.join(self.deliveries(source).select("ingest_id"), "ingest_id", "left_semi").limit(1).collect()
-            if repeated:
-                raise DeliveryAlreadyLanded(f"{source}: delivery {repeated[0]['ingest_id']} was already landed")
-            run = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
-            data = df.select(*[c for c in df.columns if c != "ingest_id"], F.col("ingest_id").cast("string"))
-            data.write.mode("errorifexists").partitionBy("ingest_id").parquet(f"{self.root}/{source}/run={run}")
-            data_schema = T.StructType([f for f in data.schema.fields if f.name != "ingest_id"]).json()
-            record = ids.select(
-                F.lit(source).alias("source"),
-                F.col("ingest_id").cast("string"),
-                F.lit(run).alias("run"),
-                F.col("rows").cast("long"),
-                F.lit(data_schema).alias("data_schema"),
-                F.current_timestamp().alias("landed_at"),
-            )
-            record.coalesce(1).write.mode("append").parquet(f"{self.root}/_deliveries")
-            return record
-        finally:
-            ids.unpersist()
+            ids = df.select(F.col("ingest_id").cast("string").alias("ingest_id")).distinct()
+            repeated = ids.join(landed, "ingest_id", "left_semi").limit(1).collect()
+        if repeated:
+            raise DeliveryAlreadyLanded(f"{source}: delivery {repeated[0]['ingest_id']} was already landed")
+
+        run = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
+        run_dir = f"{self.root}/{source}/run={run}"
+        data = df.select(*[c for c in df.columns if c != "ingest_id"], F.col("ingest_id").cast("string"))
+        data.write.mode("errorifexists").partitionBy("ingest_id").parquet(run_dir)
+
+        counts = self._read(run_dir, data.schema).groupBy("ingest_id").agg(F.count(F.lit(1)).alias("rows"))
+        if ingest_id is not None:
+            empty = self.spark.createDataFrame([(ingest_id, 0)], "ingest_id string, rows long")
+            counts = counts.unionByName(empty).groupBy("ingest_id").agg(F.sum("rows").alias("rows"))
+        data_schema = T.StructType([f for f in data.schema.fields if f.name != "ingest_id"]).json()
+        record = counts.select(
+            F.lit(source).alias("source"),
+            F.col("ingest_id"),
+            F.lit(run).alias("run"),
+            F.col("rows").cast("long"),
+            F.lit(data_schema).alias("data_schema"),
+            F.current_timestamp().alias("landed_at"),
+        )
+        record.coalesce(1).write.mode("append").parquet(f"{self.root}/_deliveries")
+        return self._read(f"{self.root}/_deliveries", DELIVERY_SCHEMA).where(
+            (F.col("source") == source) & (F.col("run") == run)
+        )
 
     def history(self, source: str) -> DataFrame:
         """All landed rows of ``source`` still in retention, with ``ingest_id``."""
