@@ -126,6 +126,13 @@ class DeliveryHistory:
             (F.col("source") == source) & (F.col("run") == run)
         )
 
+    def land_files(self, source: str, path: str, ingest_id: str) -> DataFrame:
+        """Keep delivered files byte for byte as one delivery: one row per file
+        with its path, modification time, length and content. Suited to
+        deliveries of modest files, since each file is one row."""
+        files = self.spark.read.format("binaryFile").load(path)
+        return self.land(source, files, ingest_id=ingest_id)
+
     def history(self, source: str) -> DataFrame:
         """All landed rows of ``source`` still in retention, with ``ingest_id``."""
         record = self.deliveries(source)

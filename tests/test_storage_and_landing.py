@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelhouse.operators.merge import AmbiguousMergeError
-from reelhouse.plans.loads import BOOKS_LOAD, OutOfOrderDelivery, load_upserts
+from reelhouse.plans.loads import BOOKS_LOAD, OutOfOrderDelivery, load_upserts, transform_and_load
 from reelhouse.sources.landing import DeliveryAlreadyLanded, DeliveryHistory
 from reelhouse.sources.readers import scan_by_suffix
 from reelhouse.storage.tables import Warehouse, storage_root
@@ -120,3 +120,25 @@ def test_ambiguous_delivery_keeps_previous_state(spark, workspace):
 def test_reader_rejects_unknown_suffix(spark):
     with pytest.raises(ValueError, match="deliveries.txt"):
         scan_by_suffix(spark, "/somewhere/deliveries.txt")
+
+
+def test_generic_load_creates_then_upserts_then_overwrites(spark, workspace):
+    warehouse, _ = workspace
+    exprs = ["lower(title) AS title", "duration_mins"]
+    first = spark.createDataFrame([("A", "90", "x"), ("B", "80", "y")], "title string, duration_mins string, junk string")
+    transform_and_load(warehouse, "stream.generic_test", first, exprs, ["title"])
+    second = spark.createDataFrame([("a", "95", "z"), ("C", "70", "z")], "title string, duration_mins string, junk string")
+    upserted = transform_and_load(warehouse, "stream.generic_test", second, exprs, ["title"])
+    assert rows_of(upserted) == [("a", "95"), ("b", "80"), ("c", "70")]
+    replaced = transform_and_load(warehouse, "stream.generic_test", second, ["title"], ["title"], overwrite=True)
+    assert rows_of(replaced) == [("C",), ("a",)]
+
+
+def test_landing_files_keeps_their_bytes(spark, workspace, tmp_path):
+    _, history = workspace
+    # made-up delivery file for the test
+    delivery = tmp_path / "movies.csv"
+    delivery.write_bytes("title,duration_mins\nTide \u2013 One,\"1h 42m\"".encode())
+    history.land_files("movies_files", str(delivery), "20220101T000000Z")
+    stored = history.history("movies_files").collect()
+    assert [r["content"] for r in stored] == [delivery.read_bytes()]
