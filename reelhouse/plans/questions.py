@@ -34,6 +34,7 @@ from reelhouse.functions import (
     round_half_up,
     utc_timestamp,
 )
+from reelhouse.operators.quantiles import exact_median
 
 OUTAGE_TITLE = "lanterns of ostmere"
 OUTAGE_FROM = "2021-12-25 07:00:00"
@@ -145,10 +146,11 @@ def mean_session_minutes(streams: DataFrame) -> DataFrame:
 def median_session_gb(streams: DataFrame) -> DataFrame:
     """Exact median of readable sizes, in GB of 1000 MB, rounded to 2 places.
 
-    ``median`` aggregates partially per value, so one task only holds the
-    distinct sizes, never the rows."""
-    size = decimal_text("size_mb")
-    return streams.agg(round_half_up(F.median(size) / F.lit(1000.0), 2).alias("median_gb"))
+    Sizes are located through 1 MB buckets (:func:`exact_median`), so no task
+    holds more than the distinct sizes of one bucket; the one-row answer is
+    null when no size is readable."""
+    medians = exact_median(streams, decimal_text("size_mb"), bucket_width=1.0)
+    return medians.agg(round_half_up(F.max("median") / F.lit(1000.0), 2).alias("median_gb"))
 
 
 def _trailing_week_pairs(streams: DataFrame, movies: DataFrame, days: int) -> DataFrame:

@@ -25,7 +25,9 @@ from reelhouse.functions import (
     utc_hour_start,
     utc_month,
 )
+from reelhouse.functions.time import epoch_micros
 from reelhouse.operators.intervals import peak_concurrency_by_day, sessionize
+from reelhouse.operators.quantiles import exact_median
 from reelhouse.operators.ranking import percent_of_total, top_n_per_group
 from reelhouse.plans.questions import OUTAGE_FROM, OUTAGE_TO, in_progress
 
@@ -118,11 +120,15 @@ def title_completion_rates(streams: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 def title_median_minutes(streams: DataFrame) -> DataFrame:
-    """Exact median session minutes per title (fractions kept, negative included)."""
-    return (
-        _both_bounds(streams)
-        .groupBy("movie_title")
-        .agg(_count().alias("sessions"), F.median(_minutes()).alias("median_minutes"))
+    """Exact median session minutes per title (fractions kept, negative included).
+
+    Lengths are taken in microseconds and located through one-minute buckets
+    (:func:`reelhouse.operators.quantiles.exact_median`), so a hot title's
+    lengths are never gathered in one task."""
+    micros = epoch_micros("end_at") - epoch_micros("start_at")
+    medians = exact_median(streams, micros, ["movie_title"], bucket_width=60_000_000)
+    return medians.select(
+        "movie_title", F.col("n").alias("sessions"), (F.col("median") / F.lit(60_000_000.0)).alias("median_minutes")
     )
 
 
