@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 
 from reelhouse.operators.merge import AmbiguousMergeError, delivery_changes, merge_into, replay_upserts
 
+# Keys, values and delivery ids below are made up for the tests.
 SCHEMA = "k string, v string, d string"
 
 

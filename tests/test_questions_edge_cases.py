@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 from reelhouse.plans import questions
 from reelhouse.plans.normalize import normalize_streams
 
+# Sessions, titles and addresses below are made up for the tests.
 RAW_STREAMS = T.StructType(
     [T.StructField(c, T.StringType()) for c in ("movie_title", "user_email", "size_mb", "start_at", "end_at")]
 )

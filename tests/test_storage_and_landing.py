@@ -11,6 +11,7 @@ from reelhouse.sources.landing import DeliveryAlreadyLanded, DeliveryHistory
 from reelhouse.sources.readers import scan_by_suffix
 from reelhouse.storage.tables import Warehouse, storage_root
 
+# Book rows below (odd spacing and accents included) are made up for the tests.
 RAW_BOOKS = "name string, pages bigint, author string, publisher string, ingest_id string"
 
 

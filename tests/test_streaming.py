@@ -17,6 +17,7 @@ from reelhouse.streaming.jobs import (
     start_session_load,
 )
 
+# Export rows below (bad sizes, offsets, nulls, a repeat) are made up for the tests.
 EXPORT = [
     ("Title A", "a@x", "10", "2021-12-25 10:00:00", "2021-12-25 11:00:00"),
     ("Title A", "a@x", "10", "2021-12-25 10:00:00", "2021-12-25 11:00:00"),

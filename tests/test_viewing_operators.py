@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from reelhouse.operators.intervals import peak_concurrency_by_day, sessionize
 from reelhouse.plans import approx, viewing
 
+# Sessions below are generated for the tests.
 SESSIONS = "movie_title string, user_email string, size_mb string, start_at timestamp, end_at timestamp"
 EPOCH = dt.datetime(2021, 12, 24, 20, 0, 0)
 
