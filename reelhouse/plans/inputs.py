@@ -49,6 +49,11 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return hashlib.sha1(f"{path}|{row['n']}|{row['h']}".encode()).hexdigest()[:16]
 
 
+# Folder of each stored input already resolved in this process. A stored input
+# is keyed by the fingerprint of its raw files and never changes once committed.
+_STORED_INPUTS: dict[tuple[str, str], str] = {}
+
+
 @dataclass(frozen=True)
 class RawFolder:
     """Raw inputs in ``folder`` and the catalog tables the loaders make of them.
@@ -70,13 +75,17 @@ class RawFolder:
     def _table(self, name: str, build) -> DataFrame:
         if not self.stored:
             return build(self.raw(name))
-        raw = self.raw(name)
         identity = fingerprint(self.spark, f"{self.folder.rstrip('/')}/{name}.parquet")
         store = Warehouse(self.spark, f"{storage_root(self.spark)}/reelhouse/inputs/{identity}")
-        stored = store.read(name)
-        if stored is None:
-            stored = store.write(name, build(raw), register=False)
-        return stored
+        known = _STORED_INPUTS.get((store.root, name))
+        if known is not None:
+            return self.spark.read.parquet(known)
+        commit = store.latest_commit(name)
+        if commit is None:
+            store.write(name, build(self.raw(name)), register=False)
+            commit = store.latest_commit(name)
+        _STORED_INPUTS[(store.root, name)] = commit["location"]
+        return self.spark.read.parquet(commit["location"])
 
     def streams(self) -> DataFrame:
         """Sessions; the export is the one large input, so its scan is spread
