@@ -27,7 +27,7 @@ from reelhouse.plans.normalize import (
 )
 
 from reelhouse.sources.readers import spread
-from reelhouse.storage.tables import Warehouse, storage_root
+from reelhouse.storage.tables import Warehouse, configured_root, storage_root
 
 SOURCES = ("streams", "users", "movies", "authors", "books", "reviews")
 
@@ -62,7 +62,8 @@ class RawFolder:
     version of its raw files and kept under the session's ``spark.checkpoint.dir``,
     as the load jobs keep the catalog tables: later queries read parsed,
     column-pruned Parquet with filter pushdown instead of parsing the raw text
-    again. ``stored=False`` keeps everything in one plan over the raw files.
+    again. ``stored=False``, or a session without a checkpoint folder, keeps
+    everything in one plan over the raw files.
     """
 
     spark: SparkSession
@@ -73,7 +74,7 @@ class RawFolder:
         return read_input(self.spark, self.folder, name)
 
     def _table(self, name: str, build) -> DataFrame:
-        if not self.stored:
+        if not self.stored or configured_root(self.spark) is None:
             return build(self.raw(name))
         identity = fingerprint(self.spark, f"{self.folder.rstrip('/')}/{name}.parquet")
         store = Warehouse(self.spark, f"{storage_root(self.spark)}/reelhouse/inputs/{identity}")

@@ -38,12 +38,18 @@ COMMIT_SCHEMA = T.StructType(
 )
 
 
+def configured_root(spark: SparkSession) -> str | None:
+    """The session's ``spark.checkpoint.dir``, or None when it is not set."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return root.rstrip("/") if root else None
+
+
 def storage_root(spark: SparkSession) -> str:
     """The shared folder named by the session's ``spark.checkpoint.dir``."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = configured_root(spark)
     if not root:
         raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
-    return root.rstrip("/")
+    return root
 
 
 def new_version() -> str:
