@@ -24,28 +24,35 @@ def _day_number(micros):
 
 
 def peak_concurrency_by_day(
-    sessions: DataFrame, start: str = "start_at", end: str = "end_at", bucket_micros: int = MICROS_PER_MINUTE
+    sessions: DataFrame,
+    start: str = "start_at",
+    end: str = "end_at",
+    bucket_micros: int = MICROS_PER_MINUTE,
+    keys: list[str] | None = None,
 ) -> DataFrame:
-    """Per UTC day, the largest number of closed intervals [start, end] that
-    contain one instant of that day.
+    """Per UTC day (and per ``keys`` when given, a null key value being a
+    group), the largest number of closed intervals [start, end] that contain
+    one instant of that day.
 
     Intervals with a null bound or ``end < start`` are ignored. An interval
     spanning midnight is clipped to each day it touches (a day ends at its last
     microsecond). At one instant, intervals starting there are counted before
     those ending there, so touching intervals overlap.
 
-    Returns ``day`` (date) and ``peak`` (bigint).
+    Returns the ``keys``, ``day`` (date) and ``peak`` (bigint).
     """
+    keys = list(keys or [])
     s, e = epoch_micros(start), epoch_micros(end)
     valid = sessions.where(F.col(start).isNotNull() & F.col(end).isNotNull() & (F.col(end) >= F.col(start)))
-    spans = valid.select(s.alias("s"), e.alias("e"))
+    spans = valid.select(*keys, s.alias("s"), e.alias("e"))
     per_day = spans.select(
-        "s", "e", F.explode(F.sequence(_day_number(F.col("s")), _day_number(F.col("e")))).alias("day")
+        *keys, "s", "e", F.explode(F.sequence(_day_number(F.col("s")), _day_number(F.col("e")))).alias("day")
     )
     day_first = F.col("day") * F.lit(MICROS_PER_DAY)
     clipped_s = F.greatest(F.col("s"), day_first)
     clipped_e = F.least(F.col("e"), day_first + F.lit(MICROS_PER_DAY - 1))
     events = per_day.select(
+        *keys,
         "day",
         F.explode(
             F.array(
@@ -53,23 +60,22 @@ def peak_concurrency_by_day(
                 F.struct(clipped_e.alias("t"), F.lit(0).alias("starts"), F.lit(1).alias("ends")),
             )
         ).alias("ev"),
-    ).select("day", "ev.*")
-    instants = events.groupBy("day", "t").agg(
+    ).select(*keys, "day", "ev.*")
+    instants = events.groupBy(*keys, "day", "t").agg(
         F.sum("starts").cast("long").alias("starts"), F.sum("ends").cast("long").alias("ends")
     )
     cell = instants.withColumn("bucket", F.floor(F.col("t") / F.lit(bucket_micros)))
-    in_cell = Window.partitionBy("day", "bucket").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
+    in_cell = Window.partitionBy(*keys, "day", "bucket").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
     running = F.sum(F.col("starts") - F.col("ends")).over(in_cell)
     cells = (
         cell.withColumn("at_instant", running + F.col("ends"))
-        .groupBy("day", "bucket")
+        .groupBy(*keys, "day", "bucket")
         .agg(F.max("at_instant").alias("cell_peak"), F.sum(F.col("starts") - F.col("ends")).alias("net"))
     )
-    before = Window.partitionBy("day").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*keys, "day").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     carried = cells.withColumn("carry", F.coalesce(F.sum("net").over(before), F.lit(0)))
-    return carried.groupBy("day").agg(F.max(F.col("carry") + F.col("cell_peak")).cast("long").alias("peak")).select(
-        F.date_from_unix_date(F.col("day").cast("int")).alias("day"), "peak"
-    )
+    peaks = carried.groupBy(*keys, "day").agg(F.max(F.col("carry") + F.col("cell_peak")).cast("long").alias("peak"))
+    return peaks.select(*keys, F.date_from_unix_date(F.col("day").cast("int")).alias("day"), "peak")
 
 
 def sessionize(

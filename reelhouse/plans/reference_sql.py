@@ -249,6 +249,29 @@ SELECT CAST(make_timestamp(day * 86400000000) AS DATE) AS day, CAST(max(at_t) AS
 """
 )
 
+TITLE_PEAK_CONCURRENCY_SQL = with_prelude(
+    """
+WITH spans AS (
+  SELECT movie_title, epoch_us(start_at) AS s, epoch_us(end_at) AS e FROM sessions
+  WHERE start_at IS NOT NULL AND end_at IS NOT NULL AND end_at >= start_at),
+days AS (
+  SELECT movie_title, s, e,
+         unnest(range(s // 86400000000 - (CASE WHEN s < 0 AND s % 86400000000 <> 0 THEN 1 ELSE 0 END),
+                      e // 86400000000 + 1)) AS day FROM spans),
+events AS (
+  SELECT movie_title, day, greatest(s, day * 86400000000) AS t, 1 AS starts, 0 AS ends FROM days
+  UNION ALL
+  SELECT movie_title, day, least(e, day * 86400000000 + 86400000000 - 1) AS t, 0, 1 FROM days),
+instants AS (SELECT movie_title, day, t, sum(starts) AS starts, sum(ends) AS ends FROM events GROUP BY ALL),
+running AS (
+  SELECT movie_title, day,
+         sum(starts - ends) OVER (PARTITION BY movie_title, day ORDER BY t ROWS UNBOUNDED PRECEDING) + ends AS at_t
+  FROM instants)
+SELECT movie_title, CAST(make_timestamp(day * 86400000000) AS DATE) AS day, CAST(max(at_t) AS BIGINT) AS peak
+FROM running GROUP BY movie_title, day
+"""
+)
+
 TITLE_COMPLETION_RATES_SQL = with_prelude(
     f"""
 WITH durations AS (
@@ -615,6 +638,7 @@ ORACLE_SQL = {
     "daily_viewing_minutes": DAILY_VIEWING_MINUTES_SQL,
     "monthly_active_viewers": MONTHLY_ACTIVE_VIEWERS_SQL,
     "peak_concurrent_sessions": PEAK_CONCURRENT_SESSIONS_SQL,
+    "title_peak_concurrency": TITLE_PEAK_CONCURRENCY_SQL,
     "title_completion_rates": TITLE_COMPLETION_RATES_SQL,
     "title_median_minutes": TITLE_MEDIAN_MINUTES_SQL,
     "minutes_by_language": MINUTES_BY_LANGUAGE_SQL,

@@ -96,6 +96,12 @@ def peak_concurrent_sessions(streams: DataFrame) -> DataFrame:
     return peak_concurrency_by_day(streams)
 
 
+def title_peak_concurrency(streams: DataFrame) -> DataFrame:
+    """Per title and UTC day, the most sessions of that title in progress at one
+    instant, to size delivery capacity per title (a null title is a group)."""
+    return peak_concurrency_by_day(streams, keys=["movie_title"])
+
+
 def _title_durations(movies: DataFrame, pick) -> DataFrame:
     duration = decimal_text("duration_mins")
     return (

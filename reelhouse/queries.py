@@ -218,6 +218,10 @@ def peak_concurrent_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return viewing.peak_concurrent_sessions(_raw(spark, folder).streams())
 
 
+def title_peak_concurrency(spark: SparkSession, folder: str) -> DataFrame:
+    return viewing.title_peak_concurrency(_raw(spark, folder).streams())
+
+
 def title_completion_rates(spark: SparkSession, folder: str) -> DataFrame:
     r = _raw(spark, folder)
     return viewing.title_completion_rates(r.streams(), r.movies())
