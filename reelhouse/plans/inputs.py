@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,16 +38,25 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def fingerprint(spark: SparkSession, path: str) -> str:
-    """Identity of a dataset's files: a hash over their paths, sizes and
-    modification times, combined on the executors (a file listing; no data is
-    read and only one value reaches the driver)."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path)
-    row = files.agg(
+def fingerprints(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Identity of each ``<name>.parquet`` dataset in ``folder``: a hash over
+    its files' paths, sizes and modification times, combined on the executors.
+    One file listing for the whole folder; no data is read and one row per
+    dataset reaches the driver."""
+    files = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", "*.parquet")
+        .option("recursiveFileLookup", True)
+        .load(folder)
+    )
+    per_dataset = files.groupBy(F.regexp_extract("path", r"([^/]+)\.parquet(?:/.*)?$", 1).alias("name")).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")).alias("h"),
-    ).first()
-    return hashlib.sha1(f"{path}|{row['n']}|{row['h']}".encode()).hexdigest()[:16]
+    )
+    return {
+        r["name"]: hashlib.sha1(f"{folder}|{r['name']}|{r['n']}|{r['h']}".encode()).hexdigest()[:16]
+        for r in per_dataset.collect()
+    }
 
 
 # Folder of each stored input already resolved in this process. A stored input
@@ -54,7 +64,7 @@ def fingerprint(spark: SparkSession, path: str) -> str:
 _STORED_INPUTS: dict[tuple[str, str], str] = {}
 
 
-@dataclass(frozen=True)
+@dataclass
 class RawFolder:
     """Raw inputs in ``folder`` and the catalog tables the loaders make of them.
 
@@ -73,10 +83,14 @@ class RawFolder:
     def raw(self, name: str) -> DataFrame:
         return read_input(self.spark, self.folder, name)
 
+    @cached_property
+    def _identities(self) -> dict[str, str]:
+        return fingerprints(self.spark, self.folder.rstrip("/"))
+
     def _table(self, name: str, build) -> DataFrame:
         if not self.stored or configured_root(self.spark) is None:
             return build(self.raw(name))
-        identity = fingerprint(self.spark, f"{self.folder.rstrip('/')}/{name}.parquet")
+        identity = self._identities[name]
         store = Warehouse(self.spark, f"{storage_root(self.spark)}/reelhouse/inputs/{identity}")
         known = _STORED_INPUTS.get((store.root, name))
         if known is not None:
