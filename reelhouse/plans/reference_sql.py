@@ -616,6 +616,22 @@ SELECT user_email, days AS longest_streak_days, first_day AS streak_start FROM r
 """
 )
 
+REVIEW_SENTIMENT_BY_TITLE_SQL = with_prelude(
+    """
+WITH mentions AS (
+  SELECT unnest(list_distinct(movie_titles)) AS movie_title, rate_value FROM review_table),
+stats AS (
+  SELECT movie_title, count(*) AS reviews,
+         CAST(sum(CASE WHEN rate_value IN (4, 5) THEN 1 ELSE 0 END) AS BIGINT) AS positive_reviews,
+         sum(CASE WHEN rate_value IS NOT NULL THEN 1 ELSE 0 END) AS rated
+  FROM mentions WHERE movie_title IS NOT NULL GROUP BY ALL),
+watched AS (SELECT movie_title, count(*) AS sessions FROM sessions WHERE movie_title IS NOT NULL GROUP BY ALL)
+SELECT s.movie_title, s.reviews, s.positive_reviews, s.positive_reviews / NULLIF(s.rated, 0) AS positive_share,
+       CAST(coalesce(w.sessions, 0) AS BIGINT) AS sessions
+FROM stats s LEFT JOIN watched w USING (movie_title)
+"""
+)
+
 ORACLE_SQL = {
     "load_streams": LOAD_STREAMS_SQL,
     "load_users": LOAD_USERS_SQL,
@@ -671,4 +687,5 @@ ORACLE_SQL = {
     "top_reviewed_movies": TOP_REVIEWED_MOVIES_SQL,
     "book_delivery_changes": BOOK_DELIVERY_CHANGES_SQL,
     "viewer_session_streaks": VIEWER_SESSION_STREAKS_SQL,
+    "review_sentiment_by_title": REVIEW_SENTIMENT_BY_TITLE_SQL,
 }

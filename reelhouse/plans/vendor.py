@@ -128,3 +128,31 @@ def top_reviewed_movies(reviews: DataFrame, n: int = TOP_REVIEWED) -> DataFrame:
     ranked = top_n(counts, [F.col("reviews").desc(), F.col("movie_title").asc()], n)
     return ranked.select(F.col("rank").cast("int"), "movie_title", "reviews")
 
+
+
+def review_sentiment_by_title(reviews: DataFrame, streams: DataFrame) -> DataFrame:
+    """Per movie title mentioned in reviews: reviews mentioning it, how many of
+    them rate it 4 or 5, that share among its rated reviews (null when none is
+    rated), and its sessions in the export (0 when never streamed), to relate
+    what reviewers say to what viewers watch. Both sides are reduced to one row
+    per title before they meet."""
+    mentions = reviews.select(F.explode(F.array_distinct("movie_titles")).alias("movie_title"), "rate_value")
+    rated = F.col("rate_value").isNotNull()
+    positive = F.col("rate_value").isin(4, 5)
+    stats = (
+        mentions.where(F.col("movie_title").isNotNull())
+        .groupBy("movie_title")
+        .agg(
+            _count().alias("reviews"),
+            F.sum(F.when(positive, 1).otherwise(0)).cast("long").alias("positive_reviews"),
+            F.sum(F.when(rated, 1).otherwise(0)).alias("__rated"),
+        )
+    )
+    sessions = streams.where(F.col("movie_title").isNotNull()).groupBy("movie_title").agg(_count().alias("sessions"))
+    return stats.join(sessions, "movie_title", "left").select(
+        "movie_title",
+        "reviews",
+        "positive_reviews",
+        F.try_divide(F.col("positive_reviews"), F.col("__rated")).alias("positive_share"),
+        F.coalesce("sessions", F.lit(0)).cast("long").alias("sessions"),
+    )

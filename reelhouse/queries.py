@@ -374,3 +374,8 @@ def adaptations_by_label_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_reviewed_movies(spark: SparkSession, folder: str) -> DataFrame:
     return vendor.top_reviewed_movies(_raw(spark, folder).reviews())
+
+
+def review_sentiment_by_title(spark: SparkSession, folder: str) -> DataFrame:
+    r = _raw(spark, folder)
+    return vendor.review_sentiment_by_title(r.reviews(), r.streams())
