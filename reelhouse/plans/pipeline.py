@@ -8,7 +8,10 @@ tables and answers get new folders (see :mod:`reelhouse.storage.tables`).
 
 from __future__ import annotations
 
-from functools import reduce
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
+
+from pyspark import inheritable_thread_target
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,18 +55,41 @@ def land_new_deliveries(history: DeliveryHistory, source: str, raw: DataFrame, e
         history.land(source, fresh)
 
 
+def _all(spark: SparkSession, steps) -> list:
+    """Run independent steps together: each submits its own Spark jobs from
+    its own thread, so small jobs of one phase share the cluster instead of
+    queueing. Errors surface when the phase is collected."""
+    with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [f.result() for f in futures]
+
+
 def full_refresh(spark: SparkSession, raw_folder: str, warehouse: Warehouse, history: DeliveryHistory) -> DataFrame:
-    """Run the pipeline once; returns (table, rows) for every stored table."""
+    """Run the pipeline once; returns (table, rows) for every stored table.
+
+    Three phases, each a set of independent jobs: land the six sources, load
+    the six tables, store the six answers."""
     warehouse.create_namespaces()
     export_id = new_version()
-    for source in SOURCES:
-        land_new_deliveries(history, source, read_input(spark, raw_folder, source), export_id)
-
-    load_streams(warehouse, history.current("streams").drop("ingest_id"))
-    load_users(warehouse, history.current("users"))
-    load_movies(warehouse, history.current("movies"))
-    for load, source in ((AUTHORS_LOAD, "authors"), (BOOKS_LOAD, "books"), (REVIEWS_LOAD, "reviews")):
-        load_upserts(warehouse, load, history.history(source), fail_on_ambiguous=False)
+    _all(
+        spark,
+        [
+            partial(land_new_deliveries, history, source, read_input(spark, raw_folder, source), export_id)
+            for source in SOURCES
+        ]
+    )
+    _all(
+        spark,
+        [
+            lambda: load_streams(warehouse, history.current("streams").drop("ingest_id")),
+            lambda: load_users(warehouse, history.current("users")),
+            lambda: load_movies(warehouse, history.current("movies")),
+        ]
+        + [
+            partial(load_upserts, warehouse, load, history.history(source), fail_on_ambiguous=False)
+            for load, source in ((AUTHORS_LOAD, "authors"), (BOOKS_LOAD, "books"), (REVIEWS_LOAD, "reviews"))
+        ]
+    )
 
     streams = spark.table(STREAMS_TABLE)
     movies = spark.table(MOVIES_TABLE)
@@ -77,8 +103,7 @@ def full_refresh(spark: SparkSession, raw_folder: str, warehouse: Warehouse, his
         "analytics.median_session_gb": questions.median_session_gb(streams),
         "analytics.users_over_completion": questions.users_over_completion(streams, movies),
     }
-    for name, df in answers.items():
-        warehouse.write(name, df)
+    _all(spark, [partial(warehouse.write, name, df) for name, df in answers.items()])
 
     tables = (STREAMS_TABLE, USERS_TABLE, MOVIES_TABLE, AUTHORS_LOAD.table, BOOKS_LOAD.table, REVIEWS_LOAD.table)
     counts = [

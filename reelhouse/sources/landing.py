@@ -4,8 +4,11 @@ Every delivery of a source is kept untransformed under its delivery id
 (``ingest_id``, text ``YYYYMMDDTHHMMSSZ``, so text order is time order):
 
     <root>/<source>/run=<landing run>/ingest_id=<id>/part-*.parquet
-    <root>/_deliveries/   one row per finished delivery (the record)
-    <root>/_expired/      one row per delivery taken out of retention
+    <root>/_deliveries/<landing run>/   one row per finished delivery (the record)
+    <root>/_expired/<decision>/         one row per delivery taken out of retention
+
+Every record write goes to a folder of its own, so landings of different
+sources can run at the same time without sharing an output folder.
 
 A landing run writes its files to a folder of its own and then appends the
 delivery rows to the record; only recorded deliveries are visible, so a run
@@ -68,16 +71,19 @@ class DeliveryHistory:
     spark: SparkSession
     root: str
 
-    def _read(self, path: str, schema: T.StructType) -> DataFrame:
+    def _read(self, path: str, schema: T.StructType, nested: bool = False) -> DataFrame:
+        reader = self.spark.read.schema(schema)
+        if nested:
+            reader = reader.option("recursiveFileLookup", True)
         try:
-            return self.spark.read.schema(schema).parquet(path)
+            return reader.parquet(path)
         except AnalysisException:
             return self.spark.createDataFrame([], schema)
 
     def deliveries(self, source: str | None = None) -> DataFrame:
         """Finished deliveries still in retention: source, ingest_id, run, rows."""
-        log = self._read(f"{self.root}/_deliveries", DELIVERY_SCHEMA)
-        gone = self._read(f"{self.root}/_expired", EXPIRED_SCHEMA).select("source", "ingest_id")
+        log = self._read(f"{self.root}/_deliveries", DELIVERY_SCHEMA, nested=True)
+        gone = self._read(f"{self.root}/_expired", EXPIRED_SCHEMA, nested=True).select("source", "ingest_id")
         log = log.join(gone, ["source", "ingest_id"], "left_anti")
         return log if source is None else log.where(F.col("source") == source)
 
@@ -121,10 +127,8 @@ class DeliveryHistory:
             F.lit(data_schema).alias("data_schema"),
             F.current_timestamp().alias("landed_at"),
         )
-        record.coalesce(1).write.mode("append").parquet(f"{self.root}/_deliveries")
-        return self._read(f"{self.root}/_deliveries", DELIVERY_SCHEMA).where(
-            (F.col("source") == source) & (F.col("run") == run)
-        )
+        record.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/_deliveries/{source}-{run}")
+        return self._read(f"{self.root}/_deliveries/{source}-{run}", DELIVERY_SCHEMA)
 
     def land_files(self, source: str, path: str, ingest_id: str) -> DataFrame:
         """Keep delivered files byte for byte as one delivery: one row per file
@@ -173,5 +177,6 @@ class DeliveryHistory:
             ((delivery_time("ingest_id") >= horizon) | (F.col("ingest_id") == F.col("newest"))).alias("kept"),
         ).checkpoint()
         expired = decided.where(~F.col("kept")).select("source", "ingest_id", F.current_timestamp().alias("expired_at"))
-        expired.write.mode("append").parquet(f"{self.root}/_expired")
+        decision = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
+        expired.write.mode("errorifexists").parquet(f"{self.root}/_expired/{decision}")
         return decided

@@ -1,8 +1,9 @@
 """Catalog tables stored as Parquet in a shared folder.
 
 A table write never replaces files in place: every write goes to a new,
-versioned folder; then one row is appended to the folder's commit record; then
-the catalog name is pointed at the new folder. The commit row is the point of
+versioned folder; then one commit row is written to a folder of its own under
+the commit record (so writers of different tables never share an output
+folder); then the catalog name is pointed at the new folder. The commit row is the point of
 no return, so a job stopped before it leaves the table as it was, and a new
 session re-attaches every name to its newest committed folder. Readers of the
 old folder are unaffected, which is what makes writing a table from a plan that
@@ -87,7 +88,11 @@ class Warehouse:
 
     def commits(self) -> DataFrame:
         try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
+            return (
+                self.spark.read.schema(COMMIT_SCHEMA)
+                .option("recursiveFileLookup", True)
+                .parquet(self.commits_path)
+            )
         except AnalysisException:
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
@@ -119,7 +124,7 @@ class Warehouse:
         commit = self.spark.createDataFrame(
             [(name, version, location, deliveries, dt.datetime.now(dt.timezone.utc))], COMMIT_SCHEMA
         )
-        commit.coalesce(1).write.mode("append").parquet(self.commits_path)
+        commit.coalesce(1).write.mode("errorifexists").parquet(f"{self.commits_path}/{version}")
         if not register:
             return self.spark.read.parquet(location)
         self.register(name, location)

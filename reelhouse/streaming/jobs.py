@@ -76,7 +76,7 @@ def start_book_upserts(
 ) -> StreamingQuery:
     """Upsert book deliveries into ``vendor.books`` as their landing is recorded."""
     spark = history.spark
-    record = spark.readStream.schema(DELIVERY_SCHEMA).parquet(f"{history.root}/_deliveries")
+    record = spark.readStream.schema(DELIVERY_SCHEMA).parquet(f"{history.root}/_deliveries/*")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch.where(F.col("source") == "books").limit(1).count() == 0:
