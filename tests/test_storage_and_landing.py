@@ -5,6 +5,8 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from reelhouse.__main__ import parser, run
+
 from reelhouse.operators.merge import AmbiguousMergeError
 from reelhouse.plans.loads import BOOKS_LOAD, OutOfOrderDelivery, load_upserts, transform_and_load
 from reelhouse.sources.landing import DeliveryAlreadyLanded, DeliveryHistory
@@ -143,3 +145,18 @@ def test_landing_files_keeps_their_bytes(spark, workspace, tmp_path):
     history.land_files("movies_files", str(delivery), "20220101T000000Z")
     stored = history.history("movies_files").collect()
     assert [r["content"] for r in stored] == [delivery.read_bytes()]
+
+
+def test_command_line_load_and_answer(spark, workspace, tmp_path):
+    warehouse, _ = workspace
+    # made-up catalogue file for the test
+    csv = tmp_path / "movies.csv"
+    csv.write_text('title,duration_mins\nTide – One,90\n"Baba, Pale",80\n', encoding="utf-8")
+    load = ["load", "stream.cli_movies", str(csv), "--warehouse", warehouse.root, "--key", "title",
+            "--expr", "lower(title) AS title", "--expr", "duration_mins"]
+    run(parser().parse_args(load), spark)
+    query = tmp_path / "count.sql"
+    query.write_text("SELECT count(*) AS movies FROM stream.cli_movies", encoding="utf-8")
+    run(parser().parse_args(["answer", "analytics.cli_count", str(query), "--warehouse", warehouse.root]), spark)
+    assert rows_of(spark.table("stream.cli_movies")) == [("baba, pale", "80"), ("tide – one", "90")]
+    assert rows_of(spark.table("analytics.cli_count")) == [(2,)]
