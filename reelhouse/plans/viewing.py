@@ -368,23 +368,25 @@ def viewer_session_streaks(streams: DataFrame) -> DataFrame:
 QUARANTINE_REASONS = ("bad_start", "bad_end", "negative_length", "bad_size")
 
 
-def quarantine_reason(raw_streams: DataFrame) -> DataFrame:
+def quarantine_reason(raw_streams: DataFrame, start: F.Column | None = None, end: F.Column | None = None) -> DataFrame:
     """Raw export rows with the first failing validation rule, or null when
     the row passes: ``bad_start`` (missing or unparsable start), ``bad_end``
     (end text that does not parse; a null end is a session still playing),
     ``negative_length`` (end before start), ``bad_size`` (size text that is not
-    a decimal number)."""
-    start = parse_utc_instant("start_at")
-    end = parse_utc_instant("end_at")
+    a decimal number). ``start`` and ``end`` may pass times already parsed;
+    extra input columns are kept."""
+    start = parse_utc_instant("start_at") if start is None else start
+    end = parse_utc_instant("end_at") if end is None else end
     reason = (
         F.when(start.isNull(), F.lit("bad_start"))
         .when(F.col("end_at").isNotNull() & end.isNull(), F.lit("bad_end"))
         .when(end < start, F.lit("negative_length"))
         .when(F.col("size_mb").isNotNull() & decimal_text("size_mb").isNull(), F.lit("bad_size"))
     )
-    return raw_streams.select("movie_title", "user_email", "size_mb", "start_at", "end_at", reason.alias("reason"))
+    return raw_streams.select("*", reason.alias("reason"))
 
 
 def quarantine_bad_sessions(raw_streams: DataFrame) -> DataFrame:
     """Raw export rows that fail validation, with their reason."""
-    return quarantine_reason(raw_streams).where(F.col("reason").isNotNull())
+    export = raw_streams.select("movie_title", "user_email", "size_mb", "start_at", "end_at")
+    return quarantine_reason(export).where(F.col("reason").isNotNull())

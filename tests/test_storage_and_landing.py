@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from reelhouse.__main__ import parser, run
 
 from reelhouse.operators.merge import AmbiguousMergeError
-from reelhouse.plans.loads import BOOKS_LOAD, OutOfOrderDelivery, load_upserts, transform_and_load
+from reelhouse.plans.loads import (
+    BOOKS_LOAD,
+    OutOfOrderDelivery,
+    load_sessions_with_quarantine,
+    load_upserts,
+    transform_and_load,
+)
 from reelhouse.sources.landing import DeliveryAlreadyLanded, DeliveryHistory
 from reelhouse.sources.readers import scan_by_suffix
 from reelhouse.storage.tables import Warehouse, storage_root
@@ -160,3 +166,21 @@ def test_command_line_load_and_answer(spark, workspace, tmp_path):
     run(parser().parse_args(["answer", "analytics.cli_count", str(query), "--warehouse", warehouse.root]), spark)
     assert rows_of(spark.table("stream.cli_movies")) == [("baba, pale", "80"), ("tide – one", "90")]
     assert rows_of(spark.table("analytics.cli_count")) == [(2,)]
+
+
+def test_quarantine_splits_the_export(spark, workspace):
+    warehouse, _ = workspace
+    # made-up export rows for the test, each breaking one rule or none
+    rows = [
+        ("A", "a@x", "10", "2021-12-01 10:00:00", "2021-12-01 11:00:00"),
+        ("B", "b@x", " 7", "2021-12-01 10:00:00", None),
+        ("C", "c@x", "10", "01/12/2021 10:00", "2021-12-01 11:00:00"),
+        ("D", "d@x", "10", "2021-12-01 10:00:00", "soon"),
+        ("E", "e@x", "10", "2021-12-01 10:00:00", "2021-12-01 09:00:00"),
+        ("F", "f@x", "n/a", "2021-12-01 10:00:00", "2021-12-01 11:00:00"),
+    ]
+    raw = spark.createDataFrame(rows, "movie_title string, user_email string, size_mb string, start_at string, end_at string")
+    quarantine = load_sessions_with_quarantine(warehouse, raw)
+    reasons = {r["movie_title"]: r["reason"] for r in quarantine.collect()}
+    assert reasons == {"C": "bad_start", "D": "bad_end", "E": "negative_length", "F": "bad_size"}
+    assert sorted(r["movie_title"] for r in spark.table("stream.streams").collect()) == ["a", "b"]
