@@ -2,7 +2,8 @@
 
 * medians use ``percentile_approx``, whose rank error is at most n / accuracy;
 * distinct viewers per month use HyperLogLog++ (``approx_count_distinct``),
-  with an exact recount of the months whose estimate is small;
+  with an exact recount, reading only their time ranges, of the months whose
+  estimate is small;
 * the most-streamed titles use a Misra-Gries summary per partition (bounded
   memory, one pass), merged by summing: every estimate is low by at most
   n / (capacity + 1).
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions import decimal_text, elapsed_seconds, round_half_up, utc_month
+from reelhouse.plans.questions import month_bounds
 
 MEDIAN_ACCURACY = 10_000
 DISTINCT_RSD = 0.01
@@ -38,22 +40,31 @@ def approx_monthly_viewers(
 ) -> DataFrame:
     """Estimated distinct viewers per UTC month of start.
 
-    Months whose estimate is below ``exact_below`` are recounted exactly; the
-    list of such months is bounded by the calendar, so it is broadcast.
+    One pass estimates every month with HyperLogLog++. Months whose estimate
+    is below ``exact_below`` are then recounted exactly, reading only sessions
+    whose start falls in those months: the months become time ranges on
+    ``start_at``, which reach the scan as pushed filters, so a stored session
+    table skips the row groups of the other months. One row per month (a
+    calendar-bounded list) reaches the driver between the two passes.
     """
-    viewing = streams.where(F.col("user_email").isNotNull() & F.col("start_at").isNotNull()).select(
-        utc_month("start_at").alias("month"), "user_email"
-    )
-    estimates = viewing.groupBy("month").agg(F.approx_count_distinct("user_email", rsd).alias("estimate"))
-    small = estimates.where(F.col("estimate") < exact_below).select("month")
-    exact = (
-        viewing.join(F.broadcast(small), "month")
-        .groupBy("month")
-        .agg(F.count_distinct("user_email").alias("exact"))
-    )
-    return estimates.join(exact, "month", "left").select(
-        "month", F.coalesce("exact", "estimate").cast("long").alias("viewers_approx")
-    )
+    active = streams.where(F.col("user_email").isNotNull() & F.col("start_at").isNotNull())
+    month = utc_month("start_at").alias("month")
+    estimates = {
+        r["month"]: r["estimate"]
+        for r in active.groupBy(month).agg(F.approx_count_distinct("user_email", rsd).alias("estimate")).collect()
+    }
+    small = sorted(m for m, estimate in estimates.items() if estimate < exact_below)
+    exact: dict[str, int] = {}
+    if small:
+        in_small_months = None
+        for m in small:
+            first, after = month_bounds(m)
+            window = (F.col("start_at") >= first) & (F.col("start_at") < after)
+            in_small_months = window if in_small_months is None else in_small_months | window
+        recount = active.where(in_small_months).groupBy(month).agg(F.count_distinct("user_email").alias("exact"))
+        exact = {r["month"]: r["exact"] for r in recount.collect()}
+    rows = [(m, int(exact.get(m, estimate))) for m, estimate in sorted(estimates.items())]
+    return streams.sparkSession.createDataFrame(rows, "month string, viewers_approx bigint")
 
 
 def _misra_gries(capacity: int):
