@@ -10,12 +10,18 @@ from the stored catalog tables.
 from __future__ import annotations
 
 import hashlib
+import inspect
+import sys
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import reelhouse.functions.text as text_functions
+import reelhouse.functions.time as time_functions
+import reelhouse.operators.merge as merge
+import reelhouse.plans.normalize as normalize
 from reelhouse.operators.merge import replay_upserts
 from reelhouse.plans.normalize import (
     latest_snapshot,
@@ -26,7 +32,6 @@ from reelhouse.plans.normalize import (
     normalize_streams,
     normalize_users,
 )
-
 from reelhouse.sources.readers import spread
 from reelhouse.storage.tables import Warehouse, configured_root, storage_root
 
@@ -59,6 +64,16 @@ def fingerprints(spark: SparkSession, folder: str) -> dict[str, str]:
     }
 
 
+def _code_version() -> str:
+    """Hash of the code that shapes stored inputs (normalisation, parsing,
+    upsert replay), so inputs stored by other code are never reused."""
+    modules = (text_functions, time_functions, merge, normalize, sys.modules[__name__])
+    sources = [inspect.getsource(module) for module in modules]
+    return hashlib.sha1("\n".join(sources).encode()).hexdigest()[:12]
+
+
+CODE_VERSION = _code_version()
+
 # Folder of each stored input already resolved in this process. A stored input
 # is keyed by the fingerprint of its raw files and never changes once committed.
 _STORED_INPUTS: dict[tuple[str, str], str] = {}
@@ -91,7 +106,7 @@ class RawFolder:
         if not self.stored or configured_root(self.spark) is None:
             return build(self.raw(name))
         identity = self._identities[name]
-        store = Warehouse(self.spark, f"{storage_root(self.spark)}/reelhouse/inputs/{identity}")
+        store = Warehouse(self.spark, f"{storage_root(self.spark)}/reelhouse/inputs/{CODE_VERSION}-{identity}")
         known = _STORED_INPUTS.get((store.root, name))
         if known is not None:
             return self.spark.read.parquet(known)
