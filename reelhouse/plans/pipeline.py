@@ -55,7 +55,7 @@ def land_new_deliveries(history: DeliveryHistory, source: str, raw: DataFrame, e
         history.land(source, fresh)
 
 
-def _all(spark: SparkSession, steps) -> list:
+def run_together(spark: SparkSession, steps) -> list:
     """Run independent steps together: each submits its own Spark jobs from
     its own thread, so small jobs of one phase share the cluster instead of
     queueing. Errors surface when the phase is collected."""
@@ -71,14 +71,14 @@ def full_refresh(spark: SparkSession, raw_folder: str, warehouse: Warehouse, his
     the six tables, store the six answers."""
     warehouse.create_namespaces()
     export_id = new_version()
-    _all(
+    run_together(
         spark,
         [
             partial(land_new_deliveries, history, source, read_input(spark, raw_folder, source), export_id)
             for source in SOURCES
         ]
     )
-    _all(
+    run_together(
         spark,
         [
             lambda: load_streams(warehouse, history.current("streams").drop("ingest_id")),
@@ -103,7 +103,7 @@ def full_refresh(spark: SparkSession, raw_folder: str, warehouse: Warehouse, his
         "analytics.median_session_gb": questions.median_session_gb(streams),
         "analytics.users_over_completion": questions.users_over_completion(streams, movies),
     }
-    _all(spark, [partial(warehouse.write, name, df) for name, df in answers.items()])
+    run_together(spark, [partial(warehouse.write, name, df) for name, df in answers.items()])
 
     tables = (STREAMS_TABLE, USERS_TABLE, MOVIES_TABLE, AUTHORS_LOAD.table, BOOKS_LOAD.table, REVIEWS_LOAD.table)
     counts = [

@@ -10,6 +10,8 @@ return what they stored, read back by name.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.operators.merge import delivery_changes
@@ -27,7 +29,7 @@ from reelhouse.plans.loads import (
     materialize_query as _materialize_query,
 )
 from reelhouse.plans.normalize import normalize_books
-from reelhouse.plans.pipeline import full_refresh
+from reelhouse.plans.pipeline import full_refresh, run_together
 from reelhouse.sources.landing import DeliveryHistory
 from reelhouse.storage.tables import Warehouse, new_version, storage_root
 
@@ -114,8 +116,10 @@ def quarantine_bad_sessions(spark: SparkSession, folder: str) -> DataFrame:
 def expire_old_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Land the deliveries of every source with ids and decide their retention."""
     _, history = fresh_workspace(spark)
-    for source in VENDOR_AND_SNAPSHOT_SOURCES:
-        history.land(source, read_input(spark, folder, source))
+    run_together(
+        spark,
+        [partial(history.land, source, read_input(spark, folder, source)) for source in VENDOR_AND_SNAPSHOT_SOURCES],
+    )
     return history.expire(RETENTION_AS_OF, RETENTION_DAYS)
 
 
