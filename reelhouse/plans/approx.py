@@ -72,8 +72,8 @@ def _misra_gries(capacity: int):
         counters = pd.Series(dtype="int64")
         seen = 0
         for batch in batches:
+            seen += len(batch)
             titles = batch["movie_title"].dropna()
-            seen += len(titles)
             counters = counters.add(titles.value_counts(), fill_value=0)
             if len(counters) > capacity:
                 cut = counters.nlargest(capacity + 1).iloc[-1]
@@ -89,10 +89,11 @@ def _misra_gries(capacity: int):
 def approx_top_titles(
     streams: DataFrame, capacity: int = SUMMARY_CAPACITY, report_share: float = REPORT_SHARE
 ) -> DataFrame:
-    """Titles whose estimated share of sessions is at least ``report_share``.
+    """Titles whose estimated share of all sessions is at least ``report_share``.
 
-    Each partition keeps at most ``capacity`` counters (Misra-Gries); the
-    partition's session count travels as a row with a null title. Summed
+    Each partition keeps at most ``capacity`` counters (Misra-Gries) over its
+    non-null titles; the partition's session count (null titles included)
+    travels as a row with a null title. Summed
     counters undercount by at most n / (capacity + 1), so with the defaults
     every title above 2% is reported, none below 1% is, and each count is
     within 0.1% of n.
