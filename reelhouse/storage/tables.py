@@ -58,6 +58,13 @@ def new_version() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
 
 
+def _same_columns(a, b) -> bool:
+    """Same column names and types, whatever the nullability."""
+    return [(f.name, f.dataType.simpleString()) for f in a.fields] == [
+        (f.name, f.dataType.simpleString()) for f in b.fields
+    ]
+
+
 def _quoted(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
@@ -127,7 +134,7 @@ class Warehouse:
         commit.coalesce(1).write.mode("errorifexists").parquet(f"{self.commits_path}/{version}")
         if not register:
             return self.spark.read.parquet(location)
-        self.register(name, location)
+        self.register(name, location, df.schema)
         return self.spark.table(name)
 
     def read(self, name: str) -> DataFrame | None:
@@ -136,7 +143,7 @@ class Warehouse:
         commit = self.latest_commit(name)
         return None if commit is None else self.spark.read.parquet(commit["location"])
 
-    def register(self, name: str, location: str) -> None:
+    def register(self, name: str, location: str, schema=None) -> None:
         """Point catalog name ``name`` at ``location``; never changes rows.
 
         Same schema: the location is switched in place, so the name always
@@ -146,8 +153,8 @@ class Warehouse:
         database = name.split(".")[0] if "." in name else None
         if database:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-        new_schema = self.spark.read.parquet(location).schema
-        if self.spark.catalog.tableExists(name) and self.spark.table(name).schema == new_schema:
+        new_schema = self.spark.read.parquet(location).schema if schema is None else schema
+        if self.spark.catalog.tableExists(name) and _same_columns(self.spark.table(name).schema, new_schema):
             self.spark.sql(f"ALTER TABLE {_quoted(name)} SET LOCATION '{location}'")
             self.spark.catalog.refreshTable(name)
             return
