@@ -20,6 +20,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from reelhouse.plans.loads import materialize_query, transform_and_load
+from reelhouse.plans.normalize import RAW_SCHEMAS
 from reelhouse.plans.pipeline import full_refresh
 from reelhouse.sources.landing import DeliveryHistory
 from reelhouse.sources.readers import scan_by_suffix
@@ -38,6 +39,7 @@ def parser() -> argparse.ArgumentParser:
     land.add_argument("path")
     land.add_argument("--history", required=True)
     land.add_argument("--ingest-id", help="the delivery id; otherwise taken from the ingest_id column")
+    land.add_argument("--declared-schema", action="store_true", help="read with the source's declared raw schema")
 
     load = commands.add_parser("load", help="project a file and overwrite, upsert into or create a table")
     load.add_argument("table")
@@ -64,7 +66,8 @@ def run(args: argparse.Namespace, spark: SparkSession) -> None:
         Warehouse(spark, args.warehouse).create_namespaces().show()
     elif args.command == "land":
         history = DeliveryHistory(spark, args.history)
-        history.land(args.source, scan_by_suffix(spark, args.path), ingest_id=args.ingest_id).show()
+        schema = RAW_SCHEMAS.get(args.source) if args.declared_schema else None
+        history.land(args.source, scan_by_suffix(spark, args.path, schema), ingest_id=args.ingest_id).show()
     elif args.command == "load":
         warehouse = Warehouse(spark, args.warehouse)
         raw = scan_by_suffix(spark, args.path)

@@ -27,6 +27,19 @@ AUTHOR_COLUMNS = ["name", "birth_date", "died_at", "nationality_labels"]
 BOOK_COLUMNS = ["name", "pages", "author", "publisher"]
 REVIEW_COLUMNS = ["text", "rate_value", "book_titles", "movie_titles", "created_at"]
 
+# Raw shapes of the deliveries, for readers that should not infer a schema
+# (JSON inference is an extra pass over the data; CSV columns are all text).
+RAW_SCHEMAS = {
+    "streams": "movie_title STRING, user_email STRING, size_mb STRING, start_at STRING, end_at STRING",
+    "users": "first_name STRING, last_name STRING, email STRING",
+    "movies": "title STRING, duration_mins STRING, original_language STRING, size_mb STRING",
+    "authors": "metadata STRUCT<name: STRING, birth_date: STRING, died_at: STRING>, "
+    "nationalities ARRAY<STRUCT<label: STRING>>",
+    "books": "name STRING, pages BIGINT, author STRING, publisher STRING",
+    "reviews": "content STRUCT<text: STRING>, rating STRUCT<rate: BIGINT>, "
+    "books ARRAY<STRUCT<metadata: STRUCT<title: STRING>>>, movies ARRAY<STRUCT<title: STRING>>, created STRING",
+}
+
 # Declared keys of the catalog tables (only the upserted ones act on them).
 TABLE_KEYS = {
     "stream.streams": ["start_at"],

@@ -184,3 +184,20 @@ def test_quarantine_splits_the_export(spark, workspace):
     reasons = {r["movie_title"]: r["reason"] for r in quarantine.collect()}
     assert reasons == {"C": "bad_start", "D": "bad_end", "E": "negative_length", "F": "bad_size"}
     assert sorted(r["movie_title"] for r in spark.table("stream.streams").collect()) == ["a", "b"]
+
+
+def test_declared_json_schema_reads_nested_deliveries(spark, workspace, tmp_path):
+    _, history = workspace
+    # made-up vendor delivery for the test: one JSON array, a null label and a missing rating
+    delivery = tmp_path / "authors.json"
+    delivery.write_text(
+        '[{"metadata": {"name": "Ann Lee", "birth_date": "1901-02-03", "died_at": null},'
+        ' "nationalities": [{"label": "Kenyans"}, {"label": null}]},'
+        ' {"metadata": {"name": null, "birth_date": "03/02/1901", "died_at": null}, "nationalities": []}]',
+        encoding="utf-8",
+    )
+    run(parser().parse_args(["land", "authors", str(delivery), "--history", history.root,
+                             "--ingest-id", "20220101T000000Z", "--declared-schema"]), spark)
+    landed = history.current("authors").collect()
+    assert [r["metadata"]["name"] for r in landed] == ["Ann Lee", None]
+    assert [r["label"] for r in landed[0]["nationalities"]] == ["Kenyans", None]
