@@ -66,16 +66,19 @@ def current_delivery(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_streams(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the session table with the normalised export and read it back by name."""
     warehouse, _ = fresh_workspace(spark)
     return _load_streams(warehouse, read_input(spark, folder, "streams"))
 
 
 def load_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the viewer table with the newest snapshot, names lower-cased, and read it back."""
     warehouse, _ = fresh_workspace(spark)
     return _load_users(warehouse, read_input(spark, folder, "users"))
 
 
 def load_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the catalogue table with the newest snapshot, normalised, and read it back."""
     warehouse, _ = fresh_workspace(spark)
     return _load_movies(warehouse, read_input(spark, folder, "movies"))
 
@@ -87,14 +90,17 @@ def _upsert_job(spark: SparkSession, folder: str, load, source: str) -> DataFram
 
 
 def load_authors(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert every author delivery, in delivery order, into the author table keyed by name."""
     return _upsert_job(spark, folder, AUTHORS_LOAD, "authors")
 
 
 def load_books(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert every book delivery, in delivery order, into the book table keyed by name."""
     return _upsert_job(spark, folder, BOOKS_LOAD, "books")
 
 
 def load_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert every review delivery, in delivery order, into the review table keyed by creation time."""
     return _upsert_job(spark, folder, REVIEWS_LOAD, "reviews")
 
 
@@ -109,6 +115,7 @@ def resume_vendor_loads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_bad_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Store passing export rows as the session table and return the failing ones with their reason."""
     warehouse, _ = fresh_workspace(spark)
     return load_sessions_with_quarantine(warehouse, read_input(spark, folder, "streams"))
 
@@ -124,6 +131,7 @@ def expire_old_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def full_refresh_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Land, load and answer everything into a fresh warehouse; returns every stored table with its rows."""
     warehouse, history = fresh_workspace(spark)
     return full_refresh(spark, folder, warehouse, history)
 
@@ -151,6 +159,7 @@ def rerun_answer_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def book_delivery_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per book delivery, rows, rows inserted and stored rows replaced by the upsert."""
     rows = normalize_books(read_input(spark, folder, "books"), keep=("ingest_id",))
     return delivery_changes(rows, ["name"])
 
@@ -159,42 +168,56 @@ def book_delivery_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def adaptation_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of catalogue rows based on a book; a movie with k same-named books is k true rows."""
     r = _raw(spark, folder)
     return questions.adaptation_share(r.movies(), r.books())
 
 
 def adaptation_share_streamed(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of streamed catalogue rows that have a same-named book, each catalogue row counted
+    once."""
     r = _raw(spark, folder)
     return questions.adaptation_share_streamed(r.movies(), r.books(), r.streams())
 
 
 def outage_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions of ``title`` whose start or end lies in [start, end] (UTC)."""
     return questions.outage_impact(_raw(spark, folder).streams())
 
 
 def outage_impact_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions of ``title`` in progress during [start, end] and their viewers."""
     return questions.outage_impact_users(_raw(spark, folder).streams())
 
 
 def adaptations_by_nationality(spark: SparkSession, folder: str) -> DataFrame:
+    """Count of (title streamed in ``month``, book, author-with-``label``) combinations joined on
+    exact names."""
     r = _raw(spark, folder)
     return questions.adaptations_by_nationality(r.streams(), r.books(), r.authors())
 
 
 def mean_session_minutes(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean of per-session minutes rounded to 2 places, rounded again. Sessions with a null bound
+    have null minutes, which ``avg`` skips."""
     return questions.mean_session_minutes(_raw(spark, folder).streams())
 
 
 def median_session_gb(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact median of readable sizes, in GB of 1000 MB, rounded to 2 places."""
     return questions.median_session_gb(_raw(spark, folder).streams())
 
 
 def users_over_completion(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct viewers (null is one) with a trailing-week session where movie minutes / rounded
+    watched minutes exceeds ``threshold``."""
     r = _raw(spark, folder)
     return questions.users_over_completion(r.streams(), r.movies())
 
 
 def users_over_completion_watched(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct viewers (null is one) with a trailing-week session covering at least ``threshold``
+    of the movie's length."""
     r = _raw(spark, folder)
     return questions.users_over_completion_watched(r.streams(), r.movies())
 
@@ -203,99 +226,132 @@ def users_over_completion_watched(spark: SparkSession, folder: str) -> DataFrame
 
 
 def title_session_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions and distinct non-null viewers per title (null title is a group)."""
     return viewing.title_session_counts(_raw(spark, folder).streams())
 
 
 def top_titles_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``n`` most-streamed titles of each UTC month of start, ties by title."""
     return viewing.top_titles_by_month(_raw(spark, folder).streams())
 
 
 def daily_viewing_minutes(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions started per UTC day and minutes watched by them (fractions kept, only sessions with
+    an end not before the start)."""
     return viewing.daily_viewing_minutes(_raw(spark, folder).streams())
 
 
 def monthly_active_viewers(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct viewers and sessions per UTC month of start."""
     return viewing.monthly_active_viewers(_raw(spark, folder).streams())
 
 
 def peak_concurrent_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day, the most sessions in progress at one instant."""
     return viewing.peak_concurrent_sessions(_raw(spark, folder).streams())
 
 
 def title_peak_concurrency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per title and UTC day, the most sessions of that title in progress at one instant, to size
+    delivery capacity per title (a null title is a group)."""
     return viewing.title_peak_concurrency(_raw(spark, folder).streams())
 
 
 def title_completion_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per catalogue title, share of its timed sessions lasting at least half of the title's
+    largest positive duration."""
     r = _raw(spark, folder)
     return viewing.title_completion_rates(r.streams(), r.movies())
 
 
 def title_median_minutes(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact median session minutes per title (fractions kept, negative included)."""
     return viewing.title_median_minutes(_raw(spark, folder).streams())
 
 
 def minutes_by_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions paired with catalogue rows of their title, per language: pairs, minutes watched and
+    share of all pairs."""
     r = _raw(spark, folder)
     return viewing.minutes_by_language(r.streams(), r.movies())
 
 
 def viewer_data_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions, readable sizes and megabytes per e-mail as delivered."""
     return viewing.viewer_data_usage(_raw(spark, folder).streams())
 
 
 def repeat_viewings(spark: SparkSession, folder: str) -> DataFrame:
+    """(viewer, title) pairs with two or more sessions, with first and last start."""
     return viewing.repeat_viewings(_raw(spark, folder).streams())
 
 
 def duplicate_session_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw export rows occurring more than once (null equals null), with copies."""
     return viewing.duplicate_session_rows(read_input(spark, folder, "streams"))
 
 
 def unmatched_session_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """Non-null session titles matching no catalogue title, with session counts. Sessions are
+    counted per title first, so only distinct titles meet the catalogue."""
     r = _raw(spark, folder)
     return viewing.unmatched_session_titles(r.streams(), r.movies())
 
 
 def viewing_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Per viewer, visits: runs of sessions separated by more than ``gap_seconds`` from the latest
+    end of the run so far."""
     return viewing.viewing_visits(_raw(spark, folder).streams())
 
 
 def outage_impact_by_title(spark: SparkSession, folder: str) -> DataFrame:
+    """Per title, sessions in progress during [start, end] and their viewers."""
     return viewing.outage_impact_by_title(_raw(spark, folder).streams())
 
 
 def viewer_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Viewers by month of first session, and how many are active in each later month (the cohort's
+    own month holds its size)."""
     return viewing.viewer_retention_cohorts(_raw(spark, folder).streams())
 
 
 def viewers_without_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Viewer rows whose e-mail never appears exactly in the session export."""
     r = _raw(spark, folder)
     return viewing.viewers_without_sessions(r.users(), r.streams())
 
 
 def rolling_weekly_active_viewers(spark: SparkSession, folder: str) -> DataFrame:
+    """For every day from the first to the last start date, distinct viewers with a session
+    starting that day or the ``days - 1`` days before."""
     return viewing.rolling_weekly_active_viewers(_raw(spark, folder).streams())
 
 
 def session_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Timed sessions per length band in minutes (bands are half-open)."""
     return viewing.session_length_histogram(_raw(spark, folder).streams())
 
 
 def hourly_session_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions and distinct viewers per UTC hour of start."""
     return viewing.hourly_session_counts(_raw(spark, folder).streams())
 
 
 def weekly_completion_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per week (Monday, UTC), distinct viewers with a session lasting at least half of some
+    positive catalogue duration of its title (the smallest one decides)."""
     r = _raw(spark, folder)
     return viewing.weekly_completion_trend(r.streams(), r.movies())
 
 
 def co_viewed_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """Unordered pairs of different titles watched by at least ``min_viewers`` common viewers."""
     return viewing.co_viewed_titles(_raw(spark, folder).streams())
 
 
 def viewer_session_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Per viewer, the longest run of consecutive UTC days with a session start, and the first day
+    of that run (the earliest such run on ties)."""
     return viewing.viewer_session_streaks(_raw(spark, folder).streams())
 
 
@@ -303,14 +359,20 @@ def viewer_session_streaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def movie_catalog_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Titles (lower-cased) added, removed or changed between the two newest catalogue snapshots. A
+    title's content is the multiset of its (duration, lower-cased language, size) rows, nulls equal
+    to nulls."""
     return snapshots.movie_catalog_changes(read_input(spark, folder, "movies"))
 
 
 def viewer_snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """E-mails added or removed, and renamed (lower-cased name pair differs, nulls equal), between
+    the two newest viewer snapshots."""
     return snapshots.viewer_snapshot_changes(read_input(spark, folder, "users"))
 
 
 def viewer_name_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Name pairs (null equal to null) held by two or more distinct e-mails."""
     return snapshots.viewer_name_collisions(_raw(spark, folder).users())
 
 
@@ -318,18 +380,22 @@ def viewer_name_collisions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def median_session_gb_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median of readable sizes, in GB of 1000 MB, rounded."""
     return approx.median_session_gb_approx(_raw(spark, folder).streams())
 
 
 def approx_monthly_viewers(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct viewers per UTC month of start."""
     return approx.approx_monthly_viewers(_raw(spark, folder).streams())
 
 
 def approx_top_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """Titles whose estimated share of all sessions is at least ``report_share``."""
     return approx.approx_top_titles(_raw(spark, folder).streams())
 
 
 def approx_title_median_minutes(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median session minutes per title, with exact session counts."""
     return approx.approx_title_median_minutes(_raw(spark, folder).streams())
 
 
@@ -337,49 +403,64 @@ def approx_title_median_minutes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def books_per_author(spark: SparkSession, folder: str) -> DataFrame:
+    """Book rows per non-null author, and whether the author table knows the name."""
     r = _raw(spark, folder)
     return vendor.books_per_author(r.books(), r.authors())
 
 
 def authors_by_nationality(spark: SparkSession, folder: str) -> DataFrame:
+    """Author rows holding each non-null label (a row counts once per label)."""
     return vendor.authors_by_nationality(_raw(spark, folder).authors())
 
 
 def adaptations_by_author(spark: SparkSession, folder: str) -> DataFrame:
+    """Per non-null author, distinct book names that are also catalogue titles."""
     r = _raw(spark, folder)
     return vendor.adaptations_by_author(r.books(), r.movies())
 
 
 def movie_review_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per movie title mentioned, reviews mentioning it and their mean rating."""
     return vendor.movie_review_ratings(_raw(spark, folder).reviews())
 
 
 def book_review_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per book title mentioned, reviews mentioning it and their mean rating."""
     return vendor.book_review_ratings(_raw(spark, folder).reviews())
 
 
 def monthly_review_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews per UTC month of creation, mean rating and long texts (code points)."""
     return vendor.monthly_review_counts(_raw(spark, folder).reviews())
 
 
 def books_without_known_author(spark: SparkSession, folder: str) -> DataFrame:
+    """Book rows whose author is null or matches no author name."""
     r = _raw(spark, folder)
     return vendor.books_without_known_author(r.books(), r.authors())
 
 
 def author_lifespans(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole years from birth to death (UTC dates) for authors with both dates."""
     return vendor.author_lifespans(_raw(spark, folder).authors())
 
 
 def adaptations_by_label_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per (label, month), distinct streamed titles that are books by an author holding the label.
+    A session lies in the months of its start and end."""
     r = _raw(spark, folder)
     return vendor.adaptations_by_label_month(r.streams(), r.books(), r.authors())
 
 
 def top_reviewed_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``n`` movie titles mentioned by most reviews, ties by title."""
     return vendor.top_reviewed_movies(_raw(spark, folder).reviews())
 
 
 def review_sentiment_by_title(spark: SparkSession, folder: str) -> DataFrame:
+    """Per movie title mentioned in reviews: reviews mentioning it, how many of them rate it 4 or
+    5, that share among its rated reviews (null when none is rated), and its sessions in the export
+    (0 when never streamed), to relate what reviewers say to what viewers watch. Both sides are
+    reduced to one row per title before they meet."""
     r = _raw(spark, folder)
     return vendor.review_sentiment_by_title(r.reviews(), r.streams())
