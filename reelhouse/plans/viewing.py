@@ -365,6 +365,7 @@ def viewer_session_streaks(streams: DataFrame) -> DataFrame:
     )
 
 
+# Validation failures of the session export, in the order the rules are tried.
 QUARANTINE_REASONS = ("bad_start", "bad_end", "negative_length", "bad_size")
 
 
@@ -377,11 +378,12 @@ def quarantine_reason(raw_streams: DataFrame, start: F.Column | None = None, end
     extra input columns are kept."""
     start = parse_utc_instant("start_at") if start is None else start
     end = parse_utc_instant("end_at") if end is None else end
+    bad_start, bad_end, negative_length, bad_size = QUARANTINE_REASONS
     reason = (
-        F.when(start.isNull(), F.lit("bad_start"))
-        .when(F.col("end_at").isNotNull() & end.isNull(), F.lit("bad_end"))
-        .when(end < start, F.lit("negative_length"))
-        .when(F.col("size_mb").isNotNull() & decimal_text("size_mb").isNull(), F.lit("bad_size"))
+        F.when(start.isNull(), F.lit(bad_start))
+        .when(F.col("end_at").isNotNull() & end.isNull(), F.lit(bad_end))
+        .when(end < start, F.lit(negative_length))
+        .when(F.col("size_mb").isNotNull() & decimal_text("size_mb").isNull(), F.lit(bad_size))
     )
     return raw_streams.select("*", reason.alias("reason"))
 
