@@ -632,6 +632,18 @@ FROM stats s LEFT JOIN watched w USING (movie_title)
 """
 )
 
+TITLE_REWATCH_GAP_SQL = with_prelude(
+    """
+WITH starts AS (
+  SELECT user_email, movie_title, epoch_us(start_at) AS s FROM sessions
+  WHERE user_email IS NOT NULL AND movie_title IS NOT NULL AND start_at IS NOT NULL),
+gaps AS (
+  SELECT movie_title, s - lag(s) OVER (PARTITION BY user_email, movie_title ORDER BY s) AS gap FROM starts)
+SELECT movie_title, count(*) AS repeat_gaps, median(gap) / 86400000000.0 AS median_gap_days
+FROM gaps WHERE gap IS NOT NULL GROUP BY ALL
+"""
+)
+
 ORACLE_SQL = {
     "load_streams": LOAD_STREAMS_SQL,
     "load_users": LOAD_USERS_SQL,
@@ -688,4 +700,5 @@ ORACLE_SQL = {
     "book_delivery_changes": BOOK_DELIVERY_CHANGES_SQL,
     "viewer_session_streaks": VIEWER_SESSION_STREAKS_SQL,
     "review_sentiment_by_title": REVIEW_SENTIMENT_BY_TITLE_SQL,
+    "title_rewatch_gap": TITLE_REWATCH_GAP_SQL,
 }

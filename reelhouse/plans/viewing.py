@@ -365,6 +365,41 @@ def viewer_session_streaks(streams: DataFrame) -> DataFrame:
     )
 
 
+def title_rewatch_gap(streams: DataFrame, bucket_micros: int = 3_600_000_000) -> DataFrame:
+    """Per title, how long viewers wait before streaming it again: for every
+    session of a (viewer, title) after its first, the days since the previous
+    start; ``repeat_gaps`` counts them and ``median_gap_days`` is their exact
+    median. Sessions without viewer, title or start are left out.
+
+    The previous start is found in two levels, like visits: inside hour cells
+    of each (viewer, title), then across the cells' latest starts, so one
+    heavy (viewer, title) never lands in one task; the median uses value
+    buckets of one hour."""
+    rows = streams.where(
+        F.col("user_email").isNotNull() & F.col("movie_title").isNotNull() & F.col("start_at").isNotNull()
+    ).select("user_email", "movie_title", epoch_micros("start_at").alias("s"))
+    rows = rows.withColumn("cell", F.floor(F.col("s") / F.lit(bucket_micros))).repartition(
+        "user_email", "movie_title", "cell"
+    )
+    pair = ["user_email", "movie_title"]
+    earlier_cells = Window.partitionBy(*pair).orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
+    carries = (
+        rows.groupBy(*pair, "cell")
+        .agg(F.max("s").alias("cell_last"))
+        .withColumn("carry", F.max("cell_last").over(earlier_cells))
+        .drop("cell_last")
+    )
+    in_cell = Window.partitionBy(*pair, "cell").orderBy("s")
+    previous = F.coalesce(F.lag("s").over(in_cell), F.col("carry"))
+    gaps = rows.join(carries, [*pair, "cell"]).select("movie_title", (F.col("s") - previous).alias("gap"))
+    medians = exact_median(gaps.where(F.col("gap").isNotNull()), F.col("gap"), ["movie_title"], bucket_micros)
+    return medians.select(
+        "movie_title",
+        F.col("n").alias("repeat_gaps"),
+        (F.col("median") / F.lit(86_400_000_000.0)).alias("median_gap_days"),
+    )
+
+
 # Validation failures of the session export, in the order the rules are tried.
 QUARANTINE_REASONS = ("bad_start", "bad_end", "negative_length", "bad_size")
 

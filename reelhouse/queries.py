@@ -257,6 +257,11 @@ def title_peak_concurrency(spark: SparkSession, folder: str) -> DataFrame:
     return viewing.title_peak_concurrency(_raw(spark, folder).streams())
 
 
+def title_rewatch_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Per title, repeat sessions by the same viewer and the median days between them."""
+    return viewing.title_rewatch_gap(_raw(spark, folder).streams())
+
+
 def title_completion_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Per catalogue title, share of its timed sessions lasting at least half of the title's
     largest positive duration."""
