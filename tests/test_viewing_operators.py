@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import statistics
 from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
@@ -155,3 +156,24 @@ def test_approximate_monthly_viewers_exact_when_small(spark):
     rows = [("m", f"user{i}", "1", EPOCH, EPOCH) for i in range(90)]
     got = approx.approx_monthly_viewers(spark.createDataFrame(rows, SESSIONS)).collect()
     assert [(r["month"], r["viewers_approx"]) for r in got] == [("2021-12", 90)]
+
+
+def test_rewatch_gaps_match_brute_force(spark):
+    rows = random_sessions(6, n=160, users=("a", "b"), titles=("t1", "t2"))
+    rows.append(("t1", "a", "1", EPOCH, EPOCH))
+    rows.append(("t1", "a", "1", EPOCH, EPOCH))
+    starts = defaultdict(list)
+    for title, user, _, s, _ in rows:
+        if s is not None:
+            starts[(user, title)].append(s)
+    gaps = defaultdict(list)
+    for (user, title), values in starts.items():
+        values.sort()
+        gaps[title] += [(b - a).total_seconds() / 86400 for a, b in zip(values, values[1:])]
+    expected = {t: (len(g), statistics.median(g)) for t, g in gaps.items() if g}
+    df = spark.createDataFrame(rows, SESSIONS)
+    got = {r[0]: (r[1], r[2]) for r in viewing.title_rewatch_gap(df, bucket_micros=600_000_000).collect()}
+    assert got.keys() == expected.keys()
+    for title, (n, median) in expected.items():
+        assert got[title][0] == n
+        assert abs(got[title][1] - median) < 1e-9
