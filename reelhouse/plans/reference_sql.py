@@ -57,40 +57,48 @@ def _replay(rows: str, keys: list[str], columns: list[str]) -> str:
      SELECT {cols} FROM ok_rows r WHERE NOT ({present}))"""
 
 
-# Text is lower-cased as Java does (full Unicode): DuckDB's lower folds the
-# dotted capital I to a plain i and never yields the final sigma, so both are
-# rewritten before lower().
+def _lower(col: str) -> str:
+    """Lower-case as Java does (full Unicode): DuckDB's lower folds the dotted
+    capital I to a plain i and never yields the final sigma, so both are
+    rewritten before lower()."""
+    final_sigma = f"regexp_replace({col}, '(\\pL)Σ(\\PL|$)', '\\1ς\\2', 'g')"
+    return f"lower(replace({final_sigma}, 'İ', 'i̇'))"
+
+
 PRELUDE = f"""
 sessions AS (
   SELECT {_instant('start_at')} AS start_at, {_instant('end_at')} AS end_at,
-         lower(replace(regexp_replace(movie_title, '(\\pL)Σ(\\PL|$)', '\\1ς\\2', 'g'), 'İ', 'i̇')) AS movie_title, user_email, size_mb
+         {_lower('movie_title')} AS movie_title, user_email, size_mb
   FROM streams),
 catalogue AS (
-  SELECT lower(replace(regexp_replace(title, '(\\pL)Σ(\\PL|$)', '\\1ς\\2', 'g'), 'İ', 'i̇')) AS title, duration_mins, lower(replace(regexp_replace(original_language, '(\\pL)Σ(\\PL|$)', '\\1ς\\2', 'g'), 'İ', 'i̇')) AS original_language, size_mb
+  SELECT {_lower('title')} AS title, duration_mins,
+         {_lower('original_language')} AS original_language, size_mb
   FROM movies WHERE ingest_id = (SELECT max(ingest_id) FROM movies)),
 viewers AS (
-  SELECT lower(replace(regexp_replace(first_name, '(\\pL)Σ(\\PL|$)', '\\1ς\\2', 'g'), 'İ', 'i̇')) AS first_name, lower(replace(regexp_replace(last_name, '(\\pL)Σ(\\PL|$)', '\\1ς\\2', 'g'), 'İ', 'i̇')) AS last_name, email
+  SELECT {_lower('first_name')} AS first_name, {_lower('last_name')} AS last_name, email
   FROM users WHERE ingest_id = (SELECT max(ingest_id) FROM users)),
 book_rows AS (
-  SELECT lower(replace(regexp_replace(name, '(\\pL)Σ(\\PL|$)', '\\1ς\\2', 'g'), 'İ', 'i̇')) AS name, CAST(pages AS BIGINT) AS pages, lower(replace(regexp_replace(author, '(\\pL)Σ(\\PL|$)', '\\1ς\\2', 'g'), 'İ', 'i̇')) AS author,
-         lower(replace(regexp_replace(publisher, '(\\pL)Σ(\\PL|$)', '\\1ς\\2', 'g'), 'İ', 'i̇')) AS publisher, ingest_id AS d
+  SELECT {_lower('name')} AS name, CAST(pages AS BIGINT) AS pages, {_lower('author')} AS author,
+         {_lower('publisher')} AS publisher, ingest_id AS d
   FROM books),
 author_rows AS (
-  SELECT lower(replace(regexp_replace(metadata.name, '(\\pL)Σ(\\PL|$)', '\\1ς\\2', 'g'), 'İ', 'i̇')) AS name,
+  SELECT {_lower('metadata.name')} AS name,
          {_instant('metadata.birth_date', ISO_DATE_OR_DATE_TIME)} AS birth_date,
          {_instant('metadata.died_at', ISO_DATE_OR_DATE_TIME)} AS died_at,
-         list_transform(nationalities, lambda x: lower(replace(regexp_replace(x.label, '(\\pL)Σ(\\PL|$)', '\\1ς\\2', 'g'), 'İ', 'i̇'))) AS nationality_labels,
+         list_transform(nationalities, lambda x: {_lower('x.label')}) AS nationality_labels,
          ingest_id AS d
   FROM authors),
 review_rows AS (
-  SELECT lower(replace(regexp_replace(content.text, '(\\pL)Σ(\\PL|$)', '\\1ς\\2', 'g'), 'İ', 'i̇')) AS text, CAST(rating.rate AS BIGINT) AS rate_value,
-         list_transform(books, lambda x: lower(replace(regexp_replace(x.metadata.title, '(\\pL)Σ(\\PL|$)', '\\1ς\\2', 'g'), 'İ', 'i̇'))) AS book_titles,
-         list_transform(movies, lambda x: lower(replace(regexp_replace(x.title, '(\\pL)Σ(\\PL|$)', '\\1ς\\2', 'g'), 'İ', 'i̇'))) AS movie_titles,
+  SELECT {_lower('content.text')} AS text, CAST(rating.rate AS BIGINT) AS rate_value,
+         list_transform(books, lambda x: {_lower('x.metadata.title')}) AS book_titles,
+         list_transform(movies, lambda x: {_lower('x.title')}) AS movie_titles,
          {_instant('created')} AS created_at, ingest_id AS d
   FROM reviews),
 book_table AS {_replay('book_rows', ['name'], ['name', 'pages', 'author', 'publisher'])},
 author_table AS {_replay('author_rows', ['name'], ['name', 'birth_date', 'died_at', 'nationality_labels'])},
-review_table AS {_replay('review_rows', ['created_at'], ['text', 'rate_value', 'book_titles', 'movie_titles', 'created_at'])}
+review_table AS {_replay(
+    'review_rows', ['created_at'], ['text', 'rate_value', 'book_titles', 'movie_titles', 'created_at']
+)}
 """
 
 
