@@ -7,6 +7,7 @@ import re
 from collections.abc import Iterator
 from functools import cache
 from html.parser import HTMLParser
+from math import exp
 
 import numpy as np
 import pandas as pd
@@ -24,6 +25,10 @@ SAME_LEVEL = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr",
 SCOPES = frozenset("ul ol dl table article section div main body html aside nav footer header form blockquote".split())
 
 
+# Tags that name a part of the page. Others, such as p or li, stand in all parts and say nothing.
+PARTS = frozenset("html body article main nav aside header footer form".split())
+
+
 class ElementTree(HTMLParser):
     """Elements in page order with parent and features; texts and block edges with their element."""
 
@@ -43,7 +48,7 @@ class ElementTree(HTMLParser):
             self._leave(SAME_LEVEL[tag], SCOPES)
         named = dict(attrs)
         names = " ".join(named.get(a) or "" for a in ("class", "id", "role")).lower()
-        self.features.append([f"<{tag}>", *{w.rstrip("s") for w in re.findall("[a-z]+", names)}])
+        self.features.append([*([f"<{tag}>"] if tag in PARTS else []), *{w.rstrip("s") for w in re.findall("[a-z]+", names)}])
         self.labels.append(int(named.get("data-content") or 0))
         self.tags.append(tag)
         self.parents.append(self.open[-1])
@@ -75,17 +80,25 @@ class ElementTree(HTMLParser):
 
 
 class ContentModel:
-    """Each element is content or not; potentials score its features and its parent's state."""
+    """Each element is content or not; potentials score its features and its parent's state.
+
+    Those of parent and child are normalised per parent state, so that an element
+    without features says nothing about its parent, however many of them there are.
+    """
 
     def __init__(self):
         self.unary: dict[str, float] = {}
         self.pair = np.zeros((2, 2))
 
+    def edges(self) -> np.ndarray:
+        """Probability of the child's state (column) given the parent's (row)."""
+        return np.exp(self.pair) / np.exp(self.pair).sum(axis=1, keepdims=True)
+
     def marginals(self, tree: ElementTree) -> tuple[np.ndarray, np.ndarray]:
         """Probability of content per element, and expected states of parent and child summed over all edges."""
-        n, edge = len(tree.tags), np.exp(self.pair).tolist()
+        n, edge = len(tree.tags), self.edges().tolist()
         own = [sum(self.unary.get(f, 0.0) for f in features) for features in tree.features]
-        up = [(1 / (1 + np.exp(min(s, 500.0))), 1 / (1 + np.exp(max(-s, -500.0)))) for s in own]
+        up = [(1 / (1 + exp(s)), 1 / (1 + exp(-s))) for s in (max(-300.0, min(300.0, s)) for s in own)]
         sent = [(1.0, 1.0)] * n
         for i in range(n - 1, 0, -1):
             a, b = up[i]
@@ -94,27 +107,41 @@ class ContentModel:
             p0, p1 = up[tree.parents[i]]
             p0, p1 = p0 * sent[i][0], p1 * sent[i][1]
             up[tree.parents[i]] = p0 / (p0 + p1), p1 / (p0 + p1)
-        belief, expected = [up[0]] * n, np.zeros((2, 2))
+        belief, expected = [up[0]] * n, [[0.0, 0.0], [0.0, 0.0]]
         for i in range(1, n):
             above = belief[tree.parents[i]]
             rest = [above[s] / max(sent[i][s], 1e-300) for s in (0, 1)]
             joint = [[rest[s] * edge[s][t] * up[i][t] for t in (0, 1)] for s in (0, 1)]
             total = sum(map(sum, joint)) or 1.0
             belief[i] = (joint[0][0] + joint[1][0]) / total, (joint[0][1] + joint[1][1]) / total
-            expected += np.array(joint) / total
-        return np.array([b[1] for b in belief]), expected
-
-    def fit(self, trees: list[ElementTree], rounds: int = 40, rate: float = 0.3) -> ContentModel:
-        """Raise the likelihood of labelled trees by the gradient that the marginals give."""
+            for s in (0, 1):
+                for t in (0, 1):
+                    expected[s][t] += joint[s][t] / total
+        return np.array([b[1] for b in belief]), np.array(expected)
+
+    def fit(self, trees: list[ElementTree], rounds: int = 30, rate: float = 1.0) -> ContentModel:
+        """Raise the likelihood of labelled trees by the gradient that the marginals give.
+
+        Each weight's steps shrink with the gradients it has seen, so rare names learn as
+        far as common tags.
+        """
+        seen: dict[str, float] = {}
+        seen_pair = np.full((2, 2), 1e-6)
         for _ in range(rounds):
             for tree in trees:
                 content, expected = self.marginals(tree)
+                gradient: dict[str, float] = {}
                 for features, error in zip(tree.features, np.array(tree.labels) - content, strict=True):
                     for f in features:
-                        self.unary[f] = self.unary.get(f, 0.0) * 0.9999 + rate * float(error)
+                        gradient[f] = gradient.get(f, 0.0) + float(error)
+                for f, g in gradient.items():
+                    seen[f] = seen.get(f, 1e-6) + g * g
+                    self.unary[f] = self.unary.get(f, 0.0) + rate * g / seen[f] ** 0.5
                 for parent, label in zip(tree.parents[1:], tree.labels[1:], strict=True):
                     expected[tree.labels[parent], label] -= 1
-                self.pair -= 0.1 * rate * expected
+                down = expected - expected.sum(axis=1, keepdims=True) * self.edges()
+                seen_pair += down * down
+                self.pair -= rate * down / np.sqrt(seen_pair)
         return self
 
 
@@ -141,7 +168,8 @@ def labelled_pages(count: int = 150, seed: int = 5) -> list[str]:
             leaf = "".join(element(t, label) for t in rng.sample(("a", "b", "i", "em", "strong", "span", "code"), rng.randint(0, 2)))
             if tag == "table":
                 leaf = element("td", label, leaf)
-            parts.append(element(tag, label, element(inner, label, leaf) if inner else leaf))
+            items = rng.randint(1, 4) if inner else 0
+            parts.append(element(tag, label, element(inner, label, leaf) * items if inner else leaf))
         return "".join(parts)
 
     def aside() -> str:
@@ -154,7 +182,7 @@ def labelled_pages(count: int = 150, seed: int = 5) -> list[str]:
 
     pages = []
     for _ in range(count):
-        body = flow(1) + "".join(aside() for _ in range(rng.randint(0, 2))) + flow(1)
+        body = flow(1) + "".join(aside() for _ in range(rng.randint(0, 5))) + flow(1)
         tag = rng.choice(("article", "article", "main", "div", "section", ""))
         if tag:
             body = element(tag, 1, body, rng.choice(ARTICLE) if tag == "div" or rng.random() < 0.3 else "")

@@ -14,6 +14,7 @@ from reelhouse.llm import (
     language_id,
     license_scan,
     mixing,
+    secret_scan,
     simhash,
     token_output,
     url_filter,
@@ -112,3 +113,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return html_text.extract_text(pages).select(
         "page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars")
     )
+
+
+def leaked_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in documents, by place and digest."""
+    return secret_scan.find_secrets(_table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
