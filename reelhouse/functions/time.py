@@ -108,4 +108,5 @@ def elapsed_whole_seconds(start: str | Column, end: str | Column) -> Column:
 
 
 def minus_days(ts: str | Column, days: int) -> Column:
-    return as_column(ts) - F.make_dt_interval(F.lit(days))
+    """``ts`` less whole days of 24 hours, whatever the session's time zone."""
+    return F.timestamp_micros(epoch_micros(ts) - F.lit(days * 86_400 * MICROS_PER_SECOND))

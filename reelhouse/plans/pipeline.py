@@ -49,7 +49,7 @@ def land_new_deliveries(history: DeliveryHistory, source: str, raw: DataFrame, e
     if "ingest_id" not in raw.columns:
         history.land(source, raw, ingest_id=export_id)
         return
-    landed = history.deliveries(source).select("ingest_id")
+    landed = history.ever_landed().where(F.col("source") == source).select("ingest_id")
     fresh = raw.join(landed, "ingest_id", "left_anti")
     if fresh.limit(1).count():
         history.land(source, fresh)

@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelhouse.functions import parse_utc_instant, utc_timestamp
+from reelhouse.functions import minus_days, parse_utc_instant, utc_timestamp
 
 DELIVERY_SCHEMA = T.StructType(
     [
@@ -77,12 +77,18 @@ class DeliveryHistory:
             reader = reader.option("recursiveFileLookup", True)
         try:
             return reader.parquet(path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], schema)
 
+    def ever_landed(self) -> DataFrame:
+        """All finished deliveries, expired ones included: source, ingest_id, run, rows."""
+        return self._read(f"{self.root}/_deliveries", DELIVERY_SCHEMA, nested=True)
+
     def deliveries(self, source: str | None = None) -> DataFrame:
         """Finished deliveries still in retention: source, ingest_id, run, rows."""
-        log = self._read(f"{self.root}/_deliveries", DELIVERY_SCHEMA, nested=True)
+        log = self.ever_landed()
         gone = self._read(f"{self.root}/_expired", EXPIRED_SCHEMA, nested=True).select("source", "ingest_id")
         log = log.join(gone, ["source", "ingest_id"], "left_anti")
         return log if source is None else log.where(F.col("source") == source)
@@ -99,7 +105,7 @@ class DeliveryHistory:
         The input is read once, by the write; row counts per delivery come
         from the written files (the partition values and Parquet footers).
         """
-        landed = self.deliveries(source).select("ingest_id")
+        landed = self.ever_landed().where(F.col("source") == source).select("ingest_id")
         if ingest_id is not None:
             df = df.withColumn("ingest_id", F.lit(ingest_id))
             repeated = landed.where(F.col("ingest_id") == ingest_id).limit(1).collect()
@@ -170,7 +176,7 @@ class DeliveryHistory:
             record = record.where(F.col("source").isin(sources))
         ids = record.select("source", "ingest_id").distinct()
         newest = ids.groupBy("source").agg(F.max("ingest_id").alias("newest"))
-        horizon = utc_timestamp(as_of) - F.make_dt_interval(F.lit(days))
+        horizon = minus_days(utc_timestamp(as_of), days)
         decided = ids.join(newest, "source").select(
             "source",
             "ingest_id",

@@ -100,7 +100,9 @@ class Warehouse:
                 .option("recursiveFileLookup", True)
                 .parquet(self.commits_path)
             )
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
     def latest_commit(self, name: str):

@@ -5,6 +5,8 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from reelhouse.plans.pipeline import land_new_deliveries
+from reelhouse.functions.time import minus_days
 from reelhouse.__main__ import parser, run
 
 from reelhouse.operators.merge import AmbiguousMergeError
@@ -201,3 +203,25 @@ def test_declared_json_schema_reads_nested_deliveries(spark, workspace, tmp_path
     landed = history.current("authors").collect()
     assert [r["metadata"]["name"] for r in landed] == ["Ann Lee", None]
     assert [r["label"] for r in landed[0]["nationalities"]] == ["Kenyans", None]
+
+
+def test_expired_delivery_is_not_landed_again(spark, workspace):
+    _, history = workspace
+    rows = spark.createDataFrame([("a", "20210101T000000Z"), ("b", "20210301T000000Z")], "title string, ingest_id string")
+    land_new_deliveries(history, "movies", rows, "unused")
+    history.expire("2021-03-01 00:00:00", 30)
+    land_new_deliveries(history, "movies", rows, "unused")
+    assert history.ever_landed().count() == 2
+    assert [r["title"] for r in history.history("movies").collect()] == ["b"]
+
+
+def test_days_have_24_hours_in_every_time_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for name in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            # Clocks in New York went back on 7 November 2021.
+            got = spark.range(1).select(F.unix_seconds(minus_days(F.timestamp_seconds(F.lit(1636502400)), 7))).first()[0]
+            assert got == 1636502400 - 7 * 86400
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
