@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 24
-BATCH_WINDOWS = 128
+BATCH_WINDOWS = 32
 UNDETERMINED = "und"
 
 
@@ -50,6 +51,35 @@ class ByteNetwork:
             tops.append(np.take_along_axis(total, places[-1][:, None, :], axis=1)[:, 0, :])
         return np.maximum(np.concatenate(tops, axis=1) + self.bias, 0), places
 
+    @cached_property
+    def pair_tables(self) -> dict[int, list[np.ndarray]]:
+        """Per width the summed entries of two neighbouring bytes at a time, by 256 * first + second.
+
+        A width that is odd leaves one byte, whose table is the filter's own.
+        """
+        return {
+            width: [
+                (table[k][:, None] + table[k + 1][None]).reshape(-1, FILTERS) if k + 1 < width else table[k]
+                for k in range(0, width, 2)
+            ]
+            for width, table in self.filters.items()
+        }
+
+    def pooled_pairwise(self, x: np.ndarray) -> np.ndarray:
+        """The maxima of `pooled`, with half the look-ups and without their places."""
+        pairs, tops = x[:, :-1].astype(np.intp) << 8 | x[:, 1:], []
+        for width, tables in self.pair_tables.items():
+            span = WINDOW - width + 1
+            total = tables[0].take(pairs[:, :span], axis=0)
+            for k, table in enumerate(tables[1:], 1):
+                at = slice(2 * k, 2 * k + span)
+                total += table.take(pairs[:, at] if len(table) > 256 else x[:, at], axis=0)
+            while (rest := total.shape[1]) > 1:
+                # Halves that overlap by one when the number is odd: a maximum may count a place twice.
+                total = np.maximum(total[:, : -(-rest // 2)], total[:, rest // 2 :])
+            tops.append(total[:, 0])
+        return np.maximum(np.concatenate(tops, axis=1) + self.bias, 0)
+
     def probabilities(self, features: np.ndarray) -> np.ndarray:
         scores = features @ self.weights + self.offset
         scores = np.exp(scores - scores.max(axis=1, keepdims=True))
@@ -59,7 +89,7 @@ class ByteNetwork:
         """Most probable language over all windows of the text, and its mean probability."""
         x, total = _windows(text), np.zeros(len(self.languages))
         for at in range(0, len(x), BATCH_WINDOWS):
-            total += self.probabilities(self.pooled(x[at : at + BATCH_WINDOWS])[0]).sum(axis=0)
+            total += self.probabilities(self.pooled_pairwise(x[at : at + BATCH_WINDOWS])).sum(axis=0)
         best = int(total.argmax())
         return self.languages[best], float(min(1.0, total[best] / len(x)))
 

@@ -98,6 +98,12 @@ def test_language_of_held_out_texts():
     assert np.mean([net.predict(t)[0] == label for label, t in texts[1::2]]) > 0.95
 
 
+def test_pairwise_maxima_match_single_look_ups():
+    net = language_id.train(["ab cd" * 90, "äöü ß" * 90], ["x", "y"], steps=5)
+    windows = np.random.default_rng(3).integers(0, 256, (7, language_id.WINDOW), dtype=np.uint8)
+    assert np.allclose(net.pooled(windows)[0], net.pooled_pairwise(windows), atol=1e-5)
+
+
 def test_language_of_odd_rows(docs):
     rows = language_id.identify(docs, language_id.train_on(docs, F.lit(True))).collect()
     assert all((r["lang_pred"] == "und") == (not re.search(r"[^\W\d_]", r["text"] or "")) for r in rows)
