@@ -84,7 +84,7 @@ def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
 def token_ranges(docs: DataFrame) -> DataFrame:
     """Write token files for `docs` in the shared folder and read back where each document stands."""
     path = shared_folder(docs)
-    token_output.write_tokens(docs, tokenizer_json(), path, END_OF_DOCUMENT)
+    token_output.write_tokens(docs, tokenizer_json(), path, END_OF_DOCUMENT, separate_words=True)
     return token_output.read_tokens(docs.sparkSession, path).select(
         F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("tokens").alias("ids_crc32")
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -16,6 +17,7 @@ SCALE_BITS = 20
 LANES = 512
 CHECKPOINT_STEPS = 256
 BLOCK_TOKENS = 1 << 18
+CACHED_CHARACTERS = 1 << 22
 LOW = np.uint64(1 << 31)
 BLOCK_SCHEMA = (
     "part int, first_token long, ids array<long>, lengths array<long>, "
@@ -90,17 +92,42 @@ class RangeCoder:
         return result
 
 
-def _tokenised(model: str, end_id: int) -> Callable:
+class WordCache:
+    """Ids of texts, put together from those of their words, which are encoded once.
+
+    Right for tokenizers that drop white space and never join what it separates.
+    Known words are forgotten when their characters pass CACHED_CHARACTERS.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
+        self.encode, self.known, self.characters = encode, {}, 0
+
+    def ids(self, text: str) -> bytes:
+        words = text.replace("\n", " ").split(" ")
+        if self.characters > CACHED_CHARACTERS:
+            self.known, self.characters = {}, 0
+        new = list(set(words).difference(self.known))
+        self.known.update(zip(new, self.encode(new), strict=True))
+        self.characters += sum(map(len, new))
+        return b"".join(map(self.known.__getitem__, words))
+
+
+def _tokenised(model: str, end_id: int, separate_words: bool) -> Callable:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Spark already runs a task per core; more threads in each would only contend.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(model)
         tokenizer.encode_special_tokens = True
+
+        def encode(texts: list[str]) -> list[bytes]:
+            return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+        cache, end = WordCache(encode), np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            ids = []
-            for at in range(0, len(batch), 256):
-                texts = [t or "" for t in batch["text"].iloc[at : at + 256]]
-                ids += [np.array([*e.ids, end_id], "<u4").tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            texts = (t or "" for t in batch["text"])
+            ids = [(cache.ids(t) if separate_words else encode([t])[0]) + end for t in texts]
             yield pd.DataFrame({"id": batch["id"], "tokens": ids})
     return run
 
@@ -117,16 +144,20 @@ def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame({"token": seen, "n": total[seen]})
 
 
-def write_tokens(docs: DataFrame, tokenizer_json: str, path: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> None:
+def write_tokens(docs: DataFrame, tokenizer_json: str, path: str, end_id: int, id_col: str = "doc_id", text_col: str = "text",
+                 separate_words: bool = False) -> None:
     """Tokenise every text and write the ids to `path` in ascending order of `id_col`.
 
     `end_id` ends every document; a null text holds nothing else. `path` gets `blocks`,
     rows of whole documents with about BLOCK_TOKENS ids each, and `frequencies`, the
     table that all blocks share. Blocks decode independently and carry a checksum.
     Spark commits the files, so lost tasks leave nothing behind.
+
+    Set `separate_words` for tokenizers that drop white space and never join what it
+    separates: each word is then encoded once per task, with the same ids.
     """
     ids = stored(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInPandas(
-        _tokenised(tokenizer_json, end_id), "id long, tokens binary"
+        _tokenised(tokenizer_json, end_id, separate_words), "id long, tokens binary"
     ))
     ids.mapInPandas(_counted, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).write.parquet(f"{path}/frequencies")
     shared = ids.sparkSession.sparkContext.broadcast(_frequencies(ids.sparkSession, path))

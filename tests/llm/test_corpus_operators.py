@@ -4,6 +4,7 @@ import re
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -149,6 +150,14 @@ def test_coder_round_trip_from_every_checkpoint():
             assert (coder.decode(words, marks, count, k) == tail).all()
 
 
+def test_words_encoded_once_give_the_ids_of_whole_texts():
+    # Made-up text with combining marks, odd white space and contractions.
+    texts = [LONG[:5000], "á e ́x ΣΑΣ\tx\x1cy ́z don't '\n's \r\n İI", "  ", "\n", "", None, "a\x00b ﬁ ᄀ ᅡ"]
+    batch = pd.DataFrame({"id": range(len(texts)), "text": texts})
+    whole, by_word = (next(token_output._tokenised(tokenizer_json(), 1, s)(iter([batch]))) for s in (False, True))
+    assert whole["tokens"].tolist() == by_word["tokens"].tolist()
+
+
 def test_token_files_round_trip(spark, docs, tmp_path):
     from tokenizers import Tokenizer
 
