@@ -16,6 +16,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.operators.merge import AmbiguousMergeError
 from reelhouse.plans import questions
 from reelhouse.plans.inputs import SOURCES, read_input
 from reelhouse.plans.loads import (
@@ -64,11 +65,23 @@ def run_together(spark: SparkSession, steps) -> list:
         return [f.result() for f in futures]
 
 
+def _failed_load(warehouse: Warehouse, load: UpsertLoad, raw: DataFrame) -> AmbiguousMergeError | None:
+    """Load the pending deliveries; returns the error of an ambiguous one for the end of the refresh."""
+    try:
+        load_upserts(warehouse, load, raw)
+    except AmbiguousMergeError as error:
+        return error
+    return None
+
+
 def full_refresh(spark: SparkSession, raw_folder: str, warehouse: Warehouse, history: DeliveryHistory) -> DataFrame:
     """Run the pipeline once; returns (table, rows) for every stored table.
 
     Three phases, each a set of independent jobs: land the six sources, load
-    the six tables, store the six answers."""
+    the six tables, store the six answers.
+
+    An ambiguous vendor delivery leaves its table as it was before it. The answers are
+    stored from that state, then the refresh fails and names the delivery."""
     warehouse.create_namespaces()
     export_id = new_version()
     run_together(
@@ -78,7 +91,7 @@ def full_refresh(spark: SparkSession, raw_folder: str, warehouse: Warehouse, his
             for source in SOURCES
         ]
     )
-    run_together(
+    outcomes = run_together(
         spark,
         [
             lambda: load_streams(warehouse, history.current("streams").drop("ingest_id")),
@@ -86,7 +99,7 @@ def full_refresh(spark: SparkSession, raw_folder: str, warehouse: Warehouse, his
             lambda: load_movies(warehouse, history.current("movies")),
         ]
         + [
-            partial(load_upserts, warehouse, load, history.history(source), fail_on_ambiguous=False)
+            partial(_failed_load, warehouse, load, history.history(source))
             for load, source in ((AUTHORS_LOAD, "authors"), (BOOKS_LOAD, "books"), (REVIEWS_LOAD, "reviews"))
         ]
     )
@@ -104,6 +117,9 @@ def full_refresh(spark: SparkSession, raw_folder: str, warehouse: Warehouse, his
         "analytics.users_over_completion": questions.users_over_completion(streams, movies),
     }
     run_together(spark, [partial(warehouse.write, name, df) for name, df in answers.items()])
+    failures = [o for o in outcomes if isinstance(o, AmbiguousMergeError)]
+    if failures:
+        raise AmbiguousMergeError(failures[0].delivery, "; ".join(map(str, failures)))
 
     tables = (STREAMS_TABLE, USERS_TABLE, MOVIES_TABLE, AUTHORS_LOAD.table, BOOKS_LOAD.table, REVIEWS_LOAD.table)
     counts = [

@@ -84,9 +84,10 @@ def load_movies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _upsert_job(spark: SparkSession, folder: str, load, source: str) -> DataFrame:
+    """Fails on an ambiguous delivery, after storing the table as it was before it."""
     warehouse, _ = fresh_workspace(spark)
     warehouse.create_namespaces()
-    return load_upserts(warehouse, load, read_input(spark, folder, source), fail_on_ambiguous=False).table
+    return load_upserts(warehouse, load, read_input(spark, folder, source)).table
 
 
 def load_authors(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,8 +111,8 @@ def resume_vendor_loads(spark: SparkSession, folder: str) -> DataFrame:
     nothing pending and leaves the table as the first run stored it."""
     warehouse, history = fresh_workspace(spark)
     history.land("books", read_input(spark, folder, "books"))
-    load_upserts(warehouse, BOOKS_LOAD, history.history("books"), fail_on_ambiguous=False)
-    return load_upserts(warehouse, BOOKS_LOAD, history.history("books"), fail_on_ambiguous=False).table
+    load_upserts(warehouse, BOOKS_LOAD, history.history("books"))
+    return load_upserts(warehouse, BOOKS_LOAD, history.history("books")).table
 
 
 def quarantine_bad_sessions(spark: SparkSession, folder: str) -> DataFrame:

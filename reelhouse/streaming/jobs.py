@@ -74,14 +74,16 @@ def register_session_table(spark: SparkSession, table_dir: str) -> DataFrame:
 def start_book_upserts(
     history: DeliveryHistory, warehouse: Warehouse, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Upsert book deliveries into ``vendor.books`` as their landing is recorded."""
+    """Upsert book deliveries into ``vendor.books`` as their landing is recorded.
+
+    An ambiguous delivery ends the stream with its error; the deliveries before it are stored."""
     spark = history.spark
     record = spark.readStream.schema(DELIVERY_SCHEMA).parquet(f"{history.root}/_deliveries/*")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch.where(F.col("source") == "books").limit(1).count() == 0:
             return
-        load_upserts(warehouse, BOOKS_LOAD, history.history("books"), fail_on_ambiguous=False)
+        load_upserts(warehouse, BOOKS_LOAD, history.history("books"))
 
     writer = record.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
     return _trigger(writer, available_now).start()

@@ -2,6 +2,8 @@
 
 import uuid
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from reelhouse.plans.loads import BOOKS_LOAD, load_upserts
@@ -91,3 +93,14 @@ def test_book_upserts_follow_landed_deliveries(spark):
         "20220101T000000Z", "20220102T000000Z", "20220103T000000Z"
     ]
     assert expected.where(F.col("name") == "a").first()["pages"] == 3
+
+
+def test_book_stream_fails_on_ambiguous_delivery(spark):
+    root = scratch(spark)
+    history, warehouse = DeliveryHistory(spark, f"{root}/raw"), Warehouse(spark, f"{root}/warehouse")
+    schema = "name string, pages bigint, author string, publisher string, ingest_id string"
+    rows = [("a", 1, "x", "p", "20220101T000000Z"), ("a", 2, "x", "p", "20220102T000000Z"), ("a", 3, "x", "p", "20220102T000000Z")]
+    history.land("books", spark.createDataFrame(rows, schema))
+    with pytest.raises(StreamingQueryException, match="20220102T000000Z is ambiguous"):
+        start_book_upserts(history, warehouse, f"{root}/checkpoint").awaitTermination()
+    assert rows_of(warehouse.table("vendor.books")) == [("a", 1, "x", "p")]
