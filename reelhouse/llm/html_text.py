@@ -30,10 +30,15 @@ PARTS = frozenset("html body article main nav aside header footer form".split())
 
 
 class ElementTree(HTMLParser):
-    """Elements in page order with parent and features; texts and block edges with their element."""
+    """Elements in page order with parent and features; texts and block edges with their element.
 
-    def __init__(self, html: str):
+    Only a `labelled` page says in `data-content` whether an element is content. Elsewhere
+    the attribute can hold anything, such as the text of a pop-over.
+    """
+
+    def __init__(self, html: str, labelled: bool = False):
         super().__init__(convert_charrefs=True)
+        self.labelled = labelled
         self.tags, self.parents, self.features, self.labels = ["#page"], [-1], [["#page"]], [1]
         self.pieces: list[tuple[int, str | None]] = []
         self.open = [0]
@@ -49,7 +54,7 @@ class ElementTree(HTMLParser):
         named = dict(attrs)
         names = " ".join(named.get(a) or "" for a in ("class", "id", "role")).lower()
         self.features.append([*([f"<{tag}>"] if tag in PARTS else []), *{w.rstrip("s") for w in re.findall("[a-z]+", names)}])
-        self.labels.append(int(named.get("data-content") or 0))
+        self.labels.append(int(named["data-content"]) if self.labelled else 0)
         self.tags.append(tag)
         self.parents.append(self.open[-1])
         if tag not in VOID:
@@ -68,6 +73,13 @@ class ElementTree(HTMLParser):
     def handle_data(self, data: str) -> None:
         self.pieces.append((self.open[-1], data))
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip `<![` without a name as browsers do, where the base class raises an error."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.parse_bogus_comment(i)
+
     def _leave(self, tags: set[str], stop: frozenset[str]) -> None:
         """Close the innermost open element of `tags`, unless one of `stop` lies in between."""
         for at in range(len(self.open) - 1, 0, -1):
@@ -197,7 +209,7 @@ def labelled_pages(count: int = 150, seed: int = 5) -> list[str]:
 @cache
 def content_model() -> ContentModel:
     """The model trained on the labelled pages."""
-    return ContentModel().fit([ElementTree(page) for page in labelled_pages()])
+    return ContentModel().fit([ElementTree(page, labelled=True) for page in labelled_pages()])
 
 
 def main_text(html: str | None, model: ContentModel) -> str:
