@@ -11,8 +11,10 @@ from reelhouse.llm.tables import stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be read."""
+    """Drop documents in which no language can be read: those without text or without a letter."""
     network = language_id.train_on(docs, F.lit(True))
+    if network is None:
+        return docs.where(language_id.has_letter(F.col("text")))
     judged = language_id.identify(docs, network)
     return judged.where(F.col("lang_pred") != language_id.UNDETERMINED).select(*docs.columns)
 

@@ -18,6 +18,11 @@ BATCH_WINDOWS = 32
 UNDETERMINED = "und"
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text has a letter of any script; null for null."""
+    return text.rlike(r"\p{L}")
+
+
 def _windows(text: str) -> np.ndarray:
     """The text's lower-cased bytes in rows of WINDOW, the last one padded with blanks."""
     raw = text.lower().encode("utf-8", "replace")
@@ -152,7 +157,7 @@ def train_on(docs: DataFrame, allowed: Column, per_language: int = 512, id_col:
     room = F.greatest(F.length(text_col) - stretch, F.lit(0)) + 1
     start = (F.pmod(F.xxhash64(F.col(id_col)), room) + 1).cast("int")
     rows = (
-        docs.where(allowed & F.col(label_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
+        docs.where(allowed & F.col(label_col).isNotNull() & has_letter(F.col(text_col)))
         .join(F.broadcast(drawn), F.col(id_col) == F.col("_drawn"), "left_semi")
         .groupBy(F.col(id_col).alias("id"))
         .agg(F.min(F.struct(F.col(label_col).alias("label"), F.col(text_col).substr(start, F.lit(stretch)).alias("piece"))).alias("r"))
@@ -178,7 +183,7 @@ def identify(docs: DataFrame, network: ByteNetwork | None, text_col: str = "text
                 columns=["lang_pred", "score"],
             )
 
-    readable = F.when(F.col(text_col).rlike(r"\p{L}"), F.col(text_col))
+    readable = F.when(has_letter(F.col(text_col)), F.col(text_col))
     return (
         docs.drop("lang_pred", "score").withColumn("_guess", predicted(readable)).select("*", "_guess.*").drop("_guess")
     )
