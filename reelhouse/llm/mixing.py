@@ -61,8 +61,8 @@ def source_targets(sizes: DataFrame, weights: Sequence[float]) -> DataFrame:
 def _round_block(rows: Column, rate: Column, id_type: str) -> Column:
     """Turn the rate into whole copies, from the largest document to the smallest.
 
-    The words owed or overdrawn so far move on to the next document, so that what
-    is left at the end is below the size of the block's small documents.
+    The words owed or overdrawn so far move on to the next document. A document that
+    is larger than the others can offset leaves a remainder, which `_settled` spreads.
     """
     def step(state: Column, row: Column) -> Column:
         words = (row["size"] * row["rows"]).cast("double")
@@ -79,6 +79,49 @@ def _round_block(rows: Column, rate: Column, id_type: str) -> Column:
     return F.aggregate(rows, nothing, step, lambda state: state["done"])
 
 
+def _settle_block(documents: Column, share: Column) -> Column:
+    """Change copies so that the block takes `share` more words, or less if negative, but never past it."""
+    def step(state: Column, row: Column) -> Column:
+        words = (row["size"] * row["rows"]).cast("double")
+        room = F.greatest(-row["copies"], F.least(MAX_COPIES - row["copies"], F.try_divide(state["owed"], words)))
+        more = F.when(words > 0, room.cast("int")).otherwise(0)
+        return F.struct(
+            (state["owed"] - words * more).alias("owed"),
+            F.concat(state["done"], F.array(row.withField("copies", row["copies"] + more))).alias("done"),
+        )
+
+    return F.aggregate(documents, F.struct(share.alias("owed"), F.slice(documents, 1, 0).alias("done")), step, lambda state: state["done"])
+
+
+def _settled(blocks: DataFrame) -> DataFrame:
+    """Spread what the blocks of a source leave over, until it is below the source's mean document.
+
+    The remainder is shared by as many blocks as it has mean documents, so that each
+    share is large enough to change a copy. Blocks never go past their share, so the
+    remainder only falls; it stays where no document can be added or left out.
+    """
+    taken = F.aggregate("documents", F.lit(0).cast("long"), lambda total, d: total + d["size"] * d["rows"] * d["copies"])
+    mean = F.col("source_size") / F.col("source_rows")
+    before = None
+    while True:
+        left = stored(
+            blocks.groupBy("source", "source_size", "source_rows", "target").agg(F.sum(taken).alias("taken"), F.max("block").alias("last"))
+            .withColumn("remainder", F.col("target") - F.col("taken")).where((F.col("source_size") > 0) & (F.abs("remainder") >= mean))
+            .select(F.col("source").alias("_source"), "remainder",
+                    F.least(F.col("last") + 1, F.floor(F.try_divide(F.abs("remainder"), mean))).alias("sharing"))
+        )
+        open_words = left.agg(F.sum(F.abs("remainder"))).first()[0]
+        if not open_words or before is not None and open_words >= before:
+            return blocks
+        before = open_words
+        share = F.when(F.col("block") < F.col("sharing"), F.col("remainder") / F.col("sharing"))
+        blocks = stored(
+            blocks.join(left, F.col("source").eqNullSafe(F.col("_source")), "left")
+            .withColumn("documents", F.when(share.isNull(), F.col("documents")).otherwise(_settle_block(F.col("documents"), share)))
+            .select(*blocks.columns)
+        )
+
+
 def plan_copies(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), id_col: str = "doc_id",
                 text_col: str = "text", source_col: str = "source") -> DataFrame:
     """How often the mix takes each document.
@@ -88,7 +131,8 @@ def plan_copies(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), id_col: s
     `source_size` and `target`. Documents without words are taken once.
 
     Sources are cut into blocks of about a thousand documents by a hash of the id,
-    so a source with a third of all rows is rounded by as many tasks as it needs.
+    so a source with a third of all rows is rounded by as many tasks as it needs. What
+    blocks leave over is settled among the documents of all blocks.
     """
     sizes = stored(docs.select(
         F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size")
@@ -99,10 +143,11 @@ def plan_copies(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), id_col: s
     blocks = (
         unit.join(targets.withColumnRenamed("source", "_source"), unit["source"].eqNullSafe(F.col("_source")))
         .withColumn("block", F.pmod(F.xxhash64("id", "size"), F.ceil(F.col("source_rows") / BLOCK_ROWS)))
-        .groupBy("source", "block", "source_size", "target", "rate")
+        .groupBy("source", "block", "source_size", "source_rows", "target", "rate")
         .agg(F.sort_array(F.collect_list(F.struct("size", "id", "rows")), asc=False).alias("documents"))
     )
-    return blocks.select("source", "source_size", "target", F.explode(_round_block(F.col("documents"), F.col("rate"), id_type)).alias("d")).select(
+    rounded = stored(blocks.withColumn("documents", _round_block(F.col("documents"), F.col("rate"), id_type)).drop("rate"))
+    return _settled(rounded).select("source", "source_size", "target", F.explode("documents").alias("d")).select(
         "d.id", "source", "d.size", "d.rows", "d.copies", "source_size", "target"
     )
 
