@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 
 import ahocorasick
 import pandas as pd
@@ -29,44 +30,82 @@ TAG = "spdx license identifier"
 # First parts of licence identifiers and the label of each.
 IDENTIFIERS = {"gpl": "gpl", "lgpl": "lgpl", "agpl": "agpl", "apache": "apache", "mit": "mit", "mpl": "mpl",
                "bsd": "bsd", "isc": "isc", "unlicense": "public-domain", "cc0": "public-domain", "cc-by": "cc-by"}
-PERMISSIVE = frozenset({"apache", "mit", "bsd", "isc", "public-domain", "cc-by"})
+# Identifiers of licences that allow any use with no more than a notice.
+PERMISSIVE = frozenset(
+    "0bsd afl-1.1 afl-1.2 afl-2.0 afl-2.1 afl-3.0 apache apache-1.0 apache-1.1 apache-2.0 blueoak-1.0.0 bsd bsd-1-clause "
+    "bsd-2-clause bsd-2-clause-patent bsd-2-clause-views bsd-3-clause bsd-3-clause-attribution bsd-3-clause-clear bsd-3-clause-lbnl "
+    "bsd-4-clause bsd-4-clause-uc bsd-source-code bsl-1.0 cc-by cc-by-1.0 cc-by-2.0 cc-by-2.5 cc-by-3.0 cc-by-4.0 cc0 cc0-1.0 "
+    "cc-pddc cecill-b curl ecl-2.0 fsfap ftl hpnd icu ijg isc libpng libpng-2.0 libtiff mit mit-0 mit-cmu mit-modern-variant "
+    "mulanpsl-2.0 ncsa odc-by-1.0 openssl pddl-1.0 php-3.0 php-3.01 postgresql psf-2.0 python-2.0 python-2.0.1 "
+    "unicode-3.0 unicode-dfs-2015 unicode-dfs-2016 unlicense upl-1.0 w3c wtfpl x11 zlib zlib-acknowledgement zpl-2.0 zpl-2.1".split()
+)
+# First parts of identifiers whose licences restrict use or bind derived works.
+NO_PLAIN_CC_BY = ("cc-by-nc", "cc-by-nd", "cc-by-sa")
+RESTRICTED = (*NO_PLAIN_CC_BY, *(
+    "agpl apsl busl cddl cecill-1 cecill-2 cecill-c cpal cpl elastic epl eupl gfdl gpl ipl lgpl mpl ms-rl npl odbl osl polyform qpl rpl "
+    "sspl".split()
+))
 PRECEDENCE = {"or": 1, "and": 2, "with": 3}
 
 NOT_WORD = bytes(b if b >= 128 or chr(b).isdigit() or "a" <= chr(b) <= "z" else 32 for b in range(256))
 TAG_LINE = re.compile(rb"spdx-license-identifier:[ \t]*([^\r\n]*)")
-TOKEN = re.compile(r"[()]|[a-z0-9.+-]+")
+TOKEN = re.compile(r"[()]|(?:documentref-[a-z0-9.-]+:)?[a-z0-9](?:[a-z0-9.-]*[a-z0-9])?\+?")
 
 
-def identifier_label(identifier: str) -> str | None:
-    """The label of an identifier such as `gpl-2.0-or-later`; None if unknown."""
-    known = [k for k in IDENTIFIERS if identifier == k or identifier.startswith(f"{k}-")]
-    return IDENTIFIERS[max(known, key=len)] if known else None
+def _begins(identifier: str, part: str) -> bool:
+    return identifier == part or identifier.startswith(f"{part}-")
 
 
-def evaluate(expression: str, allowed: frozenset[str] = PERMISSIVE) -> tuple[set[str], bool]:
-    """Labels in a licence expression, and whether the allowed ones satisfy it.
+def identifier_label(identifier: str) -> str:
+    """The label of an identifier such as `gpl-2.0-or-later`; the identifier itself if it has no other."""
+    if any(_begins(identifier, part) for part in NO_PLAIN_CC_BY):
+        return identifier
+    known = [k for k in IDENTIFIERS if _begins(identifier, k)]
+    return IDENTIFIERS[max(known, key=len)] if known else identifier
 
+
+def is_allowed(identifier: str, allowed: frozenset[str] = PERMISSIVE) -> bool | None:
+    """Whether a licence is among the allowed ones; None if its identifier is unknown."""
+    if identifier in allowed:
+        return True
+    return False if identifier in PERMISSIVE or any(identifier.startswith(part) for part in RESTRICTED) else None
+
+
+def both(left: bool | None, right: bool | None) -> bool | None:
+    """`and` where None is unknown."""
+    return False if left is False or right is False else None if left is None or right is None else True
+
+
+def either(left: bool | None, right: bool | None) -> bool | None:
+    """`or` where None is unknown."""
+    return True if left or right else None if left is None or right is None else False
+
+
+def evaluate(expression: str, allowed: frozenset[str] = PERMISSIVE) -> tuple[set[str], bool | None]:
+    """Labels in a licence expression, and whether the allowed identifiers satisfy it.
+
+    The answer is None where it depends on an unknown identifier.
     `with` binds closest and keeps its licence's answer, then `and`, then `or`. Reading
     stops where the text no longer continues an expression. One that ends early or has
     an open bracket is satisfied by nothing.
     """
     labels: set[str] = set()
-    values: list[bool] = []
+    values: list[bool | None] = []
     waiting: list[str] = []
 
     def apply() -> None:
         operator, right, left = waiting.pop(), values.pop(), values.pop()
-        values.append(left if operator == "with" else left and right if operator == "and" else left or right)
+        values.append(left if operator == "with" else both(left, right) if operator == "and" else either(left, right))
 
     operand = True
     for token in TOKEN.findall(expression.lower()):
         if operand and token == "(":
             waiting.append(token)
         elif operand and token not in PRECEDENCE and token != ")":
-            exception = bool(waiting) and waiting[-1] == "with"
-            label = None if exception else identifier_label(token.rstrip("+"))
-            labels |= {label} - {None}
-            values.append(label in allowed)
+            identifier = token.rstrip("+")
+            if not (waiting and waiting[-1] == "with"):
+                labels.add(identifier_label(identifier))
+            values.append(is_allowed(identifier, allowed))
             operand = False
         elif not operand and token in PRECEDENCE:
             while waiting and PRECEDENCE.get(waiting[-1], 0) >= PRECEDENCE[token]:
@@ -111,13 +150,14 @@ def scan(text: str | None, automaton: ahocorasick.Automaton) -> tuple:
             base.add(label)
         tagged |= phrase == TAG
         labels |= {label} - {""}
-    permitted = None
+    answers = []
     if tagged:
         for match in TAG_LINE.finditer(raw):
             named, satisfied = evaluate(match[1].decode("latin-1"))
             labels |= named
-            permitted = satisfied if permitted is None else permitted and satisfied
-    score = 1.0 if permitted is not None else 0.9 if starts else 0.7 if labels else 0.0
+            answers.append(satisfied)
+    permitted = reduce(both, answers) if answers else None
+    score = 1.0 if answers else 0.9 if starts else 0.7 if labels else 0.0
     return (len(words), len(starts), min(starts, default=None), max(starts, default=None),
             ",".join(sorted(base)), ",".join(sorted(labels)), score, permitted)
 
@@ -137,6 +177,7 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """One row per document with its licence notices; a null text counts as empty.
 
     `score` is 1 for an identifier tag, 0.9 for a common notice, 0.7 for another and 0 for
-    none. `permissive` says whether permissive licences satisfy all tags; null without one.
+    none. `permissive` says whether permissive licences satisfy all tags; null without one
+    and where that depends on an unknown identifier.
     """
     return docs.select(F.col(id_col).alias("id"), F.pandas_udf(_scanned, RESULT)(F.col(text_col)).alias("_found")).select("id", "_found.*")
