@@ -100,16 +100,13 @@ def group_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     a group stays; null ids lose to all others. Rows that repeat an id and
     its text are marked alike.
 
-    Only digests that repeat are indexed, so the index grows with the copies and
-    not with the corpus. A document whose digest is not in it forms its own group.
+    Every distinct digest is indexed, and each document takes its group from the slot
+    whose digest equals its own in all bytes.
     """
     rows = stored(docs.select(F.col(id_col).alias("id"), text_digest(F.col(text_col)).alias("digest")))
-    index = DigestIndex.build(_winners(rows).where("group_size > 1"))
+    index = DigestIndex.build(_winners(rows))
     return index.look_up(rows).select(
-        "id",
-        F.when(F.col("found").isNull(), F.col("id")).otherwise(F.col("found.keep_id")).alias("keep_id"),
-        F.coalesce("found.group_size", F.lit(1).cast("long")).alias("group_size"),
-        "digest",
+        "id", "found.keep_id", "found.group_size", "digest"
     ).withColumn("kept", F.col("id").eqNullSafe(F.col("keep_id")))
 
 
