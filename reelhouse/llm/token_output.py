@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -10,14 +9,16 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from reelhouse.llm.tables import stored
+from reelhouse.llm.word_ids import text_encoder, vocabulary_type
 
 SCALE_BITS = 20
 LANES = 512
 CHECKPOINT_STEPS = 256
 BLOCK_TOKENS = 1 << 18
-CACHED_CHARACTERS = 1 << 22
+ROWS_AT_ONCE = 500
 LOW = np.uint64(1 << 31)
 BLOCK_SCHEMA = (
     "part int, first_token long, ids array<long>, lengths array<long>, "
@@ -92,74 +93,51 @@ class RangeCoder:
         return result
 
 
-class WordCache:
-    """Ids of texts, put together from those of their words, which are encoded once.
+def tokenised(docs: DataFrame, model: str, end_id: int) -> DataFrame:
+    """The columns of `docs` with the ids of its column `text` and `end_id` as binary `tokens`.
 
-    Right for tokenizers that drop white space and never join what it separates.
-    Known words are forgotten when their characters pass CACHED_CHARACTERS.
+    Ids have the width that `id_type` gives for the tokenizer's vocabulary.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
-        self.encode, self.known, self.characters = encode, {}, 0
-
-    def ids(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        if self.characters > CACHED_CHARACTERS:
-            self.known, self.characters = {}, 0
-        new = list(set(words).difference(self.known))
-        self.known.update(zip(new, self.encode(new), strict=True))
-        self.characters += sum(map(len, new))
-        return b"".join(map(self.known.__getitem__, words))
-
-
-def _tokenised(model: str, end_id: int, separate_words: bool) -> Callable:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Spark already runs a task per core; more threads in each would only contend.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        encoder = text_encoder(model)
+        end = np.array([end_id], encoder.dtype).tobytes()
+        for batch in batches:
+            for first in range(0, len(batch), ROWS_AT_ONCE):
+                rows = batch.iloc[first : first + ROWS_AT_ONCE]
+                yield rows.drop(columns="text").assign(tokens=[ids + end for ids in encoder.encode(rows["text"])])
 
-        tokenizer = Tokenizer.from_str(model)
-        tokenizer.encode_special_tokens = True
+    kept = [f for f in docs.schema if f.name != "text"]
+    return docs.select(*[f.name for f in kept], "text").mapInPandas(run, StructType([*kept, StructField("tokens", BinaryType())]))
 
-        def encode(texts: list[str]) -> list[bytes]:
-            return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-        cache, end = WordCache(encode), np.array([end_id], "<u4").tobytes()
+def _counted(dtype: str) -> Callable:
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(0, np.int64)
         for batch in batches:
-            texts = (t or "" for t in batch["text"])
-            ids = [(cache.ids(t) if separate_words else encode([t])[0]) + end for t in texts]
-            yield pd.DataFrame({"id": batch["id"], "tokens": ids})
+            for first in range(0, len(batch), ROWS_AT_ONCE):
+                found = np.bincount(np.frombuffer(b"".join(batch["tokens"].iloc[first : first + ROWS_AT_ONCE]), dtype))
+                if len(found) > len(total):
+                    total = np.pad(total, (0, len(found) - len(total)))
+                total[: len(found)] += found
+        seen = np.flatnonzero(total)
+        yield pd.DataFrame({"token": seen, "n": total[seen]})
     return run
 
 
-def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    total = np.zeros(0, np.int64)
-    for batch in batches:
-        for tokens in batch["tokens"]:
-            found = np.bincount(np.frombuffer(tokens, "<u4"))
-            if len(found) > len(total):
-                total = np.pad(total, (0, len(found) - len(total)))
-            total[: len(found)] += found
-    seen = np.flatnonzero(total)
-    yield pd.DataFrame({"token": seen, "n": total[seen]})
-
-
-def write_tokens(docs: DataFrame, tokenizer_json: str, path: str, end_id: int, id_col: str = "doc_id", text_col: str = "text",
-                 separate_words: bool = False) -> None:
+def write_tokens(docs: DataFrame, tokenizer_json: str, path: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> None:
     """Tokenise every text and write the ids to `path` in ascending order of `id_col`.
 
     `end_id` ends every document; a null text holds nothing else. `path` gets `blocks`,
     rows of whole documents with about BLOCK_TOKENS ids each, and `frequencies`, the
     table that all blocks share. Blocks decode independently and carry a checksum.
     Spark commits the files, so lost tasks leave nothing behind.
-
-    Set `separate_words` for tokenizers that drop white space and never join what it
-    separates: each word is then encoded once per task, with the same ids.
     """
-    ids = stored(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInPandas(
-        _tokenised(tokenizer_json, end_id, separate_words), "id long, tokens binary"
-    ))
-    ids.mapInPandas(_counted, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).write.parquet(f"{path}/frequencies")
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    ids = stored(tokenised(texts, tokenizer_json, end_id))
+    dtype = vocabulary_type(tokenizer_json)
+    width = np.dtype(dtype).itemsize
+    ids.mapInPandas(_counted(dtype), "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).write.parquet(f"{path}/frequencies")
     shared = ids.sparkSession.sparkContext.broadcast(_frequencies(ids.sparkSession, path))
 
     def coded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -168,11 +146,10 @@ def write_tokens(docs: DataFrame, tokenizer_json: str, path: str, end_id: int, i
 
         def block() -> pd.DataFrame:
             nonlocal first
-            raw = b"".join(tokens for _, _, tokens in held)
-            symbols = np.frombuffer(raw, "<u4")
+            symbols = np.frombuffer(b"".join(tokens for _, _, tokens in held), dtype).astype("<u4")
             words, marks = coder.encode(symbols)
-            row = (held[0][0], first, [i for _, i, _ in held], [len(t) // 4 for _, _, t in held],
-                   words, marks, len(symbols), zlib.crc32(raw))
+            row = (held[0][0], first, [i for _, i, _ in held], [len(t) // width for _, _, t in held],
+                   words, marks, len(symbols), zlib.crc32(symbols.tobytes()))
             first += len(symbols)
             held.clear()
             return pd.DataFrame([row], columns=[c.split()[0] for c in BLOCK_SCHEMA.split(", ")])
@@ -181,7 +158,7 @@ def write_tokens(docs: DataFrame, tokenizer_json: str, path: str, end_id: int, i
         for batch in batches:
             for part, doc, tokens in zip(batch["part"], batch["id"].astype(object), batch["tokens"], strict=True):
                 held.append((part, None if pd.isna(doc) else int(doc), tokens))
-                size += len(tokens) // 4
+                size += len(tokens) // width
                 if size >= BLOCK_TOKENS:
                     yield block()
                     size = 0

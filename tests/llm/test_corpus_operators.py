@@ -4,7 +4,6 @@ import re
 import zlib
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,6 +18,7 @@ from reelhouse.llm import (
     simhash,
     token_output,
     url_filter,
+    word_ids,
 )
 from reelhouse.llm.queries import URL_RULES, tokenizer_json
 
@@ -150,12 +150,25 @@ def test_coder_round_trip_from_every_checkpoint():
             assert (coder.decode(words, marks, count, k) == tail).all()
 
 
-def test_words_encoded_once_give_the_ids_of_whole_texts():
-    # Made-up text with combining marks, odd white space and contractions.
-    texts = [LONG[:5000], "á e ́x ΣΑΣ\tx\x1cy ́z don't '\n's \r\n İI", "  ", "\n", "", None, "a\x00b ﬁ ᄀ ᅡ"]
-    batch = pd.DataFrame({"id": range(len(texts)), "text": texts})
-    whole, by_word = (next(token_output._tokenised(tokenizer_json(), 1, s)(iter([batch]))) for s in (False, True))
-    assert whole["tokens"].tolist() == by_word["tokens"].tolist()
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_words_encoded_once_give_the_ids_of_a_plain_call(name):
+    from tokenizers import Tokenizer
+
+    # Made-up text with special tokens' strings, combining marks, odd white space and contractions.
+    texts = [LONG[:5000], "á e ́x ΣΑΣ\tx\x1cy ́z don't '\n's \r\n İI", "  ", "\n", "", "a\x00b ﬁ ᄀ ᅡ", "a  b\n\n c\u3000d!!\x1c e... Überall, naïve",
+             "hello <|endoftext|> world<|startoftext|>x", "x² ²3 _a_ (b) c--- d.'s"]
+    encoder = word_ids.TextEncoder(tokenizer_json(name))
+    plain = Tokenizer.from_str(tokenizer_json(name)).encode_batch(texts, add_special_tokens=False)
+    assert [np.frombuffer(ids, encoder.dtype).tolist() for ids in encoder.encode(texts)] == [e.ids for e in plain]
+
+
+def test_forgotten_words_are_encoded_again(monkeypatch):
+    monkeypatch.setattr(word_ids, "REMEMBERED_CHARACTERS", 4)
+    asked = []
+    memory = word_ids.WordMemory(lambda words: asked.extend(sorted(words)) or [w.upper() for w in words])
+    for words in ({"ab", "cd", "e"}, {"ab"}, {"fghij"}, {"k"}, {"cd"}):
+        assert {w: memory.know(words)[w] for w in words} == {w: w.upper() for w in words}
+    assert asked == ["ab", "cd", "e", "fghij", "k", "cd"]
 
 
 def test_token_files_round_trip(spark, docs, tmp_path):
