@@ -28,16 +28,16 @@ LETTERS_AND_SIGNS = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]
 class WordMemory:
     """What `encode` returns for each word, kept for the words used last.
 
-    Two generations of up to REMEMBERED_CHARACTERS each: when the younger is full
+    Two generations of up to `limit` characters each: when the younger is full
     it becomes the older, and words not used since then are forgotten.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[Any]]):
-        self.encode, self.young, self.old, self.characters = encode, {}, {}, 0
+    def __init__(self, encode: Callable[[list[str]], Iterable[Any]], limit: int | None = None):
+        self.encode, self.limit, self.young, self.old, self.characters = encode, limit or REMEMBERED_CHARACTERS, {}, {}, 0
 
     def know(self, words: set[str]) -> dict[str, Any]:
         """A mapping that holds all the given words, valid until the next call."""
-        if self.characters > REMEMBERED_CHARACTERS:
+        if self.characters > self.limit:
             self.old, self.young, self.characters = self.young, {}, 0
         missing = words.difference(self.young)
         again = missing.intersection(self.old)
