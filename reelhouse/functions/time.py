@@ -74,6 +74,17 @@ def utc_month(col: str | Column) -> Column:
     return F.date_format(utc_date(col), "yyyy-MM")
 
 
+def utc_text(col: str | Column) -> Column:
+    """A timestamp as ``YYYY-MM-DDTHH:MM:SS.ffffffZ`` in UTC."""
+    micros = epoch_micros(col)
+    within_day = F.pmod(micros, F.lit(MICROS_PER_DAY))
+    seconds = F.floor(within_day / F.lit(MICROS_PER_SECOND))
+    return F.format_string(
+        "%sT%02d:%02d:%02d.%06dZ", utc_date(col).cast("string"), F.floor(seconds / 3600), F.floor(seconds / 60) % 60,
+        seconds % 60, within_day % F.lit(MICROS_PER_SECOND),
+    )
+
+
 def utc_hour_start(col: str | Column) -> Column:
     """A timestamp truncated to the start of its UTC hour."""
     hours = F.floor(epoch_micros(col) / F.lit(MICROS_PER_HOUR))

@@ -189,3 +189,21 @@ def delivery_changes(
         .where(F.col("__failed").isNull() | (F.col(_ORDER) < F.col("__failed")))
         .select(F.col(_ORDER).alias(order_col), "rows", "inserted", "updated")
     )
+
+
+def delivery_conflicts(deliveries: DataFrame, key: str, order_col: str = "ingest_id") -> DataFrame:
+    """Keys that make an upsert fail or pile up copies: one row per delivery and key with its ``problem``.
+
+    ``no_key`` rows never replace a stored one. Of keys that a delivery holds more
+    than once, those that an earlier delivery also holds are ``ambiguous``, which stops
+    a load, and the others ``repeated``, of which all copies are stored. Earlier
+    deliveries count whether or not they could be applied.
+    """
+    counted = deliveries.groupBy(order_col, key).agg(F.count(F.lit(1)).alias("rows"))
+    repeated = counted.where(F.col(key).isNotNull() & (F.col("rows") > 1))
+    first = counted.join(repeated.select(key).distinct(), key, "left_semi").groupBy(key).agg(F.min(order_col).alias(_FIRST))
+    judged = repeated.join(first, key).withColumn(
+        "problem", F.when(F.col(_FIRST) < F.col(order_col), "ambiguous").otherwise("repeated")
+    )
+    unkeyed = counted.where(F.col(key).isNull()).withColumn("problem", F.lit("no_key"))
+    return judged.drop(_FIRST).unionByName(unkeyed).select(order_col, key, "problem", "rows")

@@ -8,6 +8,7 @@ tables and answers get new folders (see :mod:`reelhouse.storage.tables`).
 
 from __future__ import annotations
 
+import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
 
@@ -32,7 +33,7 @@ from reelhouse.plans.loads import (
     load_users,
 )
 from reelhouse.sources.landing import DeliveryHistory
-from reelhouse.storage.tables import Warehouse, new_version
+from reelhouse.storage.tables import Warehouse
 
 ANSWER_TABLES = (
     "analytics.adaptation_share",
@@ -44,11 +45,19 @@ ANSWER_TABLES = (
 )
 
 
-def land_new_deliveries(history: DeliveryHistory, source: str, raw: DataFrame, export_id: str) -> None:
-    """Land the deliveries of ``raw`` not landed before. A source without
-    delivery ids (the session export) is landed whole under ``export_id``."""
+def export_id(export: DataFrame) -> str:
+    """A delivery id for files that carry none: the time of their last change."""
+    changed = export.select(F.max("_metadata.file_modification_time").alias("at")).select(F.unix_seconds("at")).first()[0]
+    return dt.datetime.fromtimestamp(changed or 0, dt.timezone.utc).strftime("%Y%m%dT%H%M%SZ")
+
+
+def land_new_deliveries(history: DeliveryHistory, source: str, raw: DataFrame) -> None:
+    """Land the deliveries of ``raw`` not landed before. A source without delivery ids (the
+    session export) is one delivery, which lands again only once its files have changed."""
     if "ingest_id" not in raw.columns:
-        history.land(source, raw, ingest_id=export_id)
+        delivery = export_id(raw)
+        if not history.ever_landed().where((F.col("source") == source) & (F.col("ingest_id") == delivery)).limit(1).count():
+            history.land(source, raw, ingest_id=delivery)
         return
     landed = history.ever_landed().where(F.col("source") == source).select("ingest_id")
     fresh = raw.join(landed, "ingest_id", "left_anti")
@@ -83,11 +92,10 @@ def full_refresh(spark: SparkSession, raw_folder: str, warehouse: Warehouse, his
     An ambiguous vendor delivery leaves its table as it was before it. The answers are
     stored from that state, then the refresh fails and names the delivery."""
     warehouse.create_namespaces()
-    export_id = new_version()
     run_together(
         spark,
         [
-            partial(land_new_deliveries, history, source, read_input(spark, raw_folder, source), export_id)
+            partial(land_new_deliveries, history, source, read_input(spark, raw_folder, source))
             for source in SOURCES
         ]
     )

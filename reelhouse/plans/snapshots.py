@@ -75,3 +75,26 @@ def viewer_name_collisions(users: DataFrame) -> DataFrame:
         .agg(F.count_distinct("email").cast("long").alias("emails"))
         .where(F.col("emails") >= 2)
     )
+
+
+def viewer_history(raw_users: DataFrame) -> DataFrame:
+    """Every viewer's names over time: one row per e-mail and run of successive snapshots with the same names.
+
+    ``valid_from`` is the run's first snapshot and ``valid_to`` the first one after
+    it, null while it lasts. So the viewers as of any snapshot ``id`` are the rows with
+    ``valid_from <= id`` and ``valid_to`` null or greater. A change of case alone is no
+    change of names, and an e-mail that returns after a gap starts a new run.
+    """
+    # One row per snapshot: few enough to be numbered in one task.
+    by_id = Window.orderBy("ingest_id")
+    snapshots = raw_users.select("ingest_id").distinct().select(
+        "ingest_id", F.row_number().over(by_id).alias("number"), F.lead("ingest_id").over(by_id).alias("next_id")
+    )
+    names = ["first_name", "last_name"]
+    held = raw_users.select("email", *[lower_text(c).alias(c) for c in names], "ingest_id").distinct().join(snapshots, "ingest_id")
+    # Within unchanged names, successive snapshot numbers less the row's place are equal.
+    place = F.row_number().over(Window.partitionBy("email", *names).orderBy("number"))
+    runs = held.withColumn("run", F.col("number") - place).groupBy("email", *names, "run").agg(
+        F.min("ingest_id").alias("valid_from"), F.max_by("next_id", "number").alias("valid_to")
+    )
+    return runs.select("email", *names, "valid_from", "valid_to")

@@ -151,6 +151,31 @@ def minutes_by_language(streams: DataFrame, movies: DataFrame) -> DataFrame:
     return grouped.withColumn("share", percent_of_total(grouped, "sessions"))
 
 
+def language_completion_by_month(streams: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per original language and UTC month of start, sessions paired with catalogue rows of their
+    title and the share of pairs that reach half of the movie. A null language is a group.
+
+    Sessions are counted per title, month and needed length first, so that the
+    catalogue meets few rows."""
+    catalogue = movies.select(
+        F.col("title").alias("movie_title"), "original_language", decimal_text("duration_mins").alias("duration")
+    ).where(F.col("duration") > 0)
+    lengths = catalogue.select("movie_title", "duration").distinct()
+    done = elapsed_seconds("start_at", "end_at") >= F.lit(30.0) * F.col("duration")
+    per_title = (
+        _both_bounds(streams)
+        .join(lengths, "movie_title")
+        .groupBy("movie_title", "duration", utc_month("start_at").alias("month"))
+        .agg(_count().alias("sessions"), F.count_if(done).alias("completed"))
+    )
+    return (
+        per_title.join(catalogue, ["movie_title", "duration"])
+        .groupBy("original_language", "month")
+        .agg(F.sum("sessions").alias("sessions"), F.sum("completed").alias("completed"))
+        .withColumn("completed_share", F.col("completed") / F.col("sessions"))
+    )
+
+
 def viewer_data_usage(streams: DataFrame) -> DataFrame:
     """Sessions, readable sizes and megabytes per e-mail as delivered."""
     size = decimal_text("size_mb")

@@ -10,23 +10,27 @@ return what they stored, read back by name.
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelhouse.operators.merge import delivery_changes
-from reelhouse.plans import approx, questions, snapshots, vendor, viewing
+from reelhouse.functions.time import utc_text
+from reelhouse.operators.merge import delivery_changes, delivery_conflicts
+from reelhouse.plans import approx, matching, publishing, questions, recommend, snapshots, vendor, viewing
 from reelhouse.plans.inputs import RawFolder, read_input
 from reelhouse.plans.loads import (
     AUTHORS_LOAD,
     BOOKS_LOAD,
     REVIEWS_LOAD,
+    back_up,
     load_movies as _load_movies,
     load_sessions_with_quarantine,
     load_streams as _load_streams,
     load_upserts,
     load_users as _load_users,
     materialize_query as _materialize_query,
+    restore,
 )
 from reelhouse.plans.normalize import normalize_books
 from reelhouse.plans.pipeline import full_refresh, run_together
@@ -54,15 +58,17 @@ def _raw(spark: SparkSession, folder: str) -> RawFolder:
 def land_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Land every book delivery and read the landed history back."""
     _, history = fresh_workspace(spark)
-    history.land("books", read_input(spark, folder, "books"))
-    return history.history("books")
+    raw = read_input(spark, folder, "books")
+    history.land("books", raw)
+    return history.history("books", like=raw.schema)
 
 
 def current_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """Land the catalogue snapshots and expose the newest one."""
     _, history = fresh_workspace(spark)
-    history.land("movies", read_input(spark, folder, "movies"))
-    return history.current("movies")
+    raw = read_input(spark, folder, "movies")
+    history.land("movies", raw)
+    return history.current("movies", like=raw.schema)
 
 
 def load_streams(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,6 +121,40 @@ def resume_vendor_loads(spark: SparkSession, folder: str) -> DataFrame:
     return load_upserts(warehouse, BOOKS_LOAD, history.history("books")).table
 
 
+def restore_from_backup(spark: SparkSession, folder: str) -> DataFrame:
+    """Back up the review table before its newest delivery, let the covered deliveries go, lose the table and rebuild it."""
+    warehouse, history = fresh_workspace(spark)
+    raw = read_input(spark, folder, "reviews")
+    history.land("reviews", raw)
+    landed = history.history("reviews", like=raw.schema)
+    newest = landed.agg(F.max("ingest_id")).first()[0]
+    earlier = landed.where(F.col("ingest_id") < F.lit(newest))
+    if not earlier.isEmpty():
+        load_upserts(warehouse, REVIEWS_LOAD, earlier)
+    history.discard("reviews", back_up(warehouse, REVIEWS_LOAD, raw))
+    kept = history.history("reviews", like=raw.schema)
+    load_upserts(warehouse, REVIEWS_LOAD, kept)
+    spark.sql(f"DROP TABLE {REVIEWS_LOAD.table}")
+    return restore(warehouse, REVIEWS_LOAD, kept)
+
+
+def viewer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Store every viewer's names over time, from all snapshots, and read them back."""
+    warehouse, _ = fresh_workspace(spark)
+    return warehouse.write("stream.viewer_history", snapshots.viewer_history(read_input(spark, folder, "users")))
+
+
+def vendor_delivery_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Vendor records that stop an upsert or pile up copies, by delivery and key."""
+    found = []
+    for source, load in (("authors", AUTHORS_LOAD), ("books", BOOKS_LOAD), ("reviews", REVIEWS_LOAD)):
+        (key,) = load.keys
+        conflicts = delivery_conflicts(load.rows(read_input(spark, folder, source)), key)
+        text = utc_text(key) if key == "created_at" else F.col(key)
+        found.append(conflicts.select(F.lit(source).alias("source"), "ingest_id", text.alias("record_key"), "problem", "rows"))
+    return reduce(DataFrame.unionByName, found)
+
+
 def quarantine_bad_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Store passing export rows as the session table and return the failing ones with their reason."""
     warehouse, _ = fresh_workspace(spark)
@@ -137,18 +177,38 @@ def full_refresh_run(spark: SparkSession, folder: str) -> DataFrame:
     return full_refresh(spark, folder, warehouse, history)
 
 
+# Which authors' books draw viewers as movies, by the language they are shown in.
 MATERIALIZED_SQL = """
-SELECT movie_title, count(*) AS sessions
-FROM stream.streams
-GROUP BY movie_title
+WITH viewing AS (
+    SELECT s.movie_title, count(*) AS sessions, count(DISTINCT u.email) AS registered_viewers
+    FROM stream.streams s LEFT JOIN stream.users u ON s.user_email = u.email
+    GROUP BY s.movie_title
+), reviewed AS (
+    SELECT title, count(*) AS reviews
+    FROM vendor.reviews LATERAL VIEW explode(array_distinct(movie_titles)) AS title
+    GROUP BY title
+)
+SELECT b.author, m.original_language, count(DISTINCT m.title) AS movies, count(DISTINCT a.name) > 0 AS known_author,
+       sum(v.sessions) AS sessions, sum(v.registered_viewers) AS registered_viewers, sum(coalesce(r.reviews, 0)) AS reviews
+FROM (SELECT DISTINCT title, original_language FROM stream.movies) m
+JOIN (SELECT DISTINCT name, author FROM vendor.books) b ON m.title = b.name
+JOIN viewing v ON v.movie_title = m.title
+LEFT JOIN (SELECT DISTINCT name FROM vendor.authors) a ON a.name = b.author
+LEFT JOIN reviewed r ON r.title = m.title
+GROUP BY b.author, m.original_language
 """
 
 
 def materialize_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the session table, then store a SQL answer over it by name."""
+    """Load all six tables, then store the answer of a SQL text that joins them by name."""
     warehouse, _ = fresh_workspace(spark)
-    _load_streams(warehouse, read_input(spark, folder, "streams"))
-    return _materialize_query(warehouse, MATERIALIZED_SQL, "analytics.title_sessions")
+    tables = _raw(spark, folder)
+    names = {
+        "stream.streams": tables.streams, "stream.users": tables.users, "stream.movies": tables.movies,
+        "vendor.authors": tables.authors, "vendor.books": tables.books, "vendor.reviews": tables.reviews,
+    }
+    run_together(spark, [partial(warehouse.write, name, table()) for name, table in names.items()])
+    return _materialize_query(warehouse, MATERIALIZED_SQL, "analytics.adapted_authors")
 
 
 def rerun_answer_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -168,10 +228,16 @@ def book_delivery_changes(spark: SparkSession, folder: str) -> DataFrame:
 # The six questions -------------------------------------------------------------
 
 
+def _answer(spark: SparkSession, name: str, result: DataFrame) -> DataFrame:
+    """Store ``result`` as ``analytics.<name>``, in place of an earlier answer, and read it back."""
+    warehouse, _ = fresh_workspace(spark)
+    return warehouse.write(f"analytics.{name}", result)
+
+
 def adaptation_share(spark: SparkSession, folder: str) -> DataFrame:
     """Share of catalogue rows based on a book; a movie with k same-named books is k true rows."""
     r = _raw(spark, folder)
-    return questions.adaptation_share(r.movies(), r.books())
+    return _answer(spark, "adaptation_share", questions.adaptation_share(r.movies(), r.books()))
 
 
 def adaptation_share_streamed(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,7 +249,7 @@ def adaptation_share_streamed(spark: SparkSession, folder: str) -> DataFrame:
 
 def outage_impact(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions of ``title`` whose start or end lies in [start, end] (UTC)."""
-    return questions.outage_impact(_raw(spark, folder).streams())
+    return _answer(spark, "outage_impact", questions.outage_impact(_raw(spark, folder).streams()))
 
 
 def outage_impact_users(spark: SparkSession, folder: str) -> DataFrame:
@@ -195,25 +261,25 @@ def adaptations_by_nationality(spark: SparkSession, folder: str) -> DataFrame:
     """Count of (title streamed in ``month``, book, author-with-``label``) combinations joined on
     exact names."""
     r = _raw(spark, folder)
-    return questions.adaptations_by_nationality(r.streams(), r.books(), r.authors())
+    return _answer(spark, "adaptations_by_nationality", questions.adaptations_by_nationality(r.streams(), r.books(), r.authors()))
 
 
 def mean_session_minutes(spark: SparkSession, folder: str) -> DataFrame:
     """Mean of per-session minutes rounded to 2 places, rounded again. Sessions with a null bound
     have null minutes, which ``avg`` skips."""
-    return questions.mean_session_minutes(_raw(spark, folder).streams())
+    return _answer(spark, "mean_session_minutes", questions.mean_session_minutes(_raw(spark, folder).streams()))
 
 
 def median_session_gb(spark: SparkSession, folder: str) -> DataFrame:
     """Exact median of readable sizes, in GB of 1000 MB, rounded to 2 places."""
-    return questions.median_session_gb(_raw(spark, folder).streams())
+    return _answer(spark, "median_session_gb", questions.median_session_gb(_raw(spark, folder).streams()))
 
 
 def users_over_completion(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct viewers (null is one) with a trailing-week session where movie minutes / rounded
     watched minutes exceeds ``threshold``."""
     r = _raw(spark, folder)
-    return questions.users_over_completion(r.streams(), r.movies())
+    return _answer(spark, "users_over_completion", questions.users_over_completion(r.streams(), r.movies()))
 
 
 def users_over_completion_watched(spark: SparkSession, folder: str) -> DataFrame:
@@ -361,6 +427,42 @@ def viewer_session_streaks(spark: SparkSession, folder: str) -> DataFrame:
     return viewing.viewer_session_streaks(_raw(spark, folder).streams())
 
 
+RECOMMENDED_AS_OF = "2022-01-01 00:00:00"
+
+
+def title_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten catalogue titles that each viewer had not watched by the start of 2022, best first."""
+    r = _raw(spark, folder)
+    return recommend.title_recommendations(r.streams(), r.movies(), RECOMMENDED_AS_OF)
+
+
+def language_completion_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per original language and month, the share of sessions that reach half of the movie."""
+    r = _raw(spark, folder)
+    return viewing.language_completion_by_month(r.streams(), r.movies())
+
+
+def near_title_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Session titles and book names that miss a catalogue title only by blanks, signs or a remark in brackets."""
+    r = _raw(spark, folder)
+    return matching.near_title_matches(r.streams(), r.books(), r.movies())
+
+
+def title_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Store one wide row per catalogue title with its viewing, books, authors' nationalities and reviews."""
+    r = _raw(spark, folder)
+    warehouse, _ = fresh_workspace(spark)
+    rows = publishing.title_scorecard(r.movies(), r.streams(), r.books(), r.authors(), r.reviews())
+    return warehouse.write(publishing.SCORECARD_TABLE, rows)
+
+
+def publish_session_facts(spark: SparkSession, folder: str, secret: str) -> DataFrame:
+    """Store the sessions as one wide table in which only ``secret`` links a viewer's key to an address."""
+    r = _raw(spark, folder)
+    warehouse, _ = fresh_workspace(spark)
+    return warehouse.write(publishing.SESSION_FACTS_TABLE, publishing.session_facts(r.streams(), r.movies(), secret))
+
+
 # Snapshots -----------------------------------------------------------------------
 
 

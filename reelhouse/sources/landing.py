@@ -143,28 +143,44 @@ class DeliveryHistory:
         files = self.spark.read.format("binaryFile").load(path)
         return self.land(source, files, ingest_id=ingest_id)
 
-    def history(self, source: str) -> DataFrame:
-        """All landed rows of ``source`` still in retention, with ``ingest_id``."""
+    def _columns(self, record: DataFrame) -> list[T.StructField]:
+        """Every column that any delivery had, by name, in the order of arrival."""
+        rows = record.groupBy("data_schema").agg(F.min("landed_at").alias("at")).orderBy("at", "data_schema").collect()
+        merged: dict[str, T.StructField] = {}
+        for field in (f for r in rows for f in T.StructType.fromJson(json.loads(r["data_schema"])).fields):
+            known = merged.setdefault(field.name, field)
+            if known.dataType != field.dataType:
+                raise ValueError(f"column {field.name} was delivered as {known.dataType} and as {field.dataType}")
+        return list(merged.values())
+
+    def history(self, source: str, like: T.StructType | None = None) -> DataFrame:
+        """All landed rows of ``source`` still in retention, with ``ingest_id``.
+
+        A column that some deliveries lack is null in their rows. ``like`` gives the
+        columns when nothing has landed; without it that is an error."""
         record = self.deliveries(source)
-        newest = record.orderBy(F.col("landed_at").desc()).select("data_schema").limit(1).collect()
-        if not newest:
+        columns = self._columns(record) or [f for f in like or () if f.name != "ingest_id"]
+        if not columns:
             raise ValueError(f"nothing landed for {source}")
-        data_schema = T.StructType.fromJson(json.loads(newest[0]["data_schema"]))
-        schema = T.StructType(
-            data_schema.fields + [T.StructField("run", T.StringType()), T.StructField("ingest_id", T.StringType())]
-        )
+        schema = T.StructType([*columns, T.StructField("run", T.StringType()), T.StructField("ingest_id", T.StringType())])
         files = self._read(f"{self.root}/{source}", schema)
         return files.join(record.select("run", "ingest_id"), ["run", "ingest_id"], "left_semi").select(
-            *data_schema.fieldNames(), "ingest_id"
+            *[f.name for f in columns], "ingest_id"
         )
 
-    def current(self, source: str) -> DataFrame:
-        """Rows of the newest finished delivery of ``source`` (empty if it was)."""
+    def current(self, source: str, like: T.StructType | None = None) -> DataFrame:
+        """Rows of the newest finished delivery of ``source`` (empty if it was, or if there is none)."""
         newest = self.deliveries(source).agg(F.max("ingest_id").alias("newest")).first()["newest"]
-        rows = self.history(source)
-        if newest is None:
-            return rows.limit(0)
-        return rows.where(F.col("ingest_id") == F.lit(newest))
+        return self.history(source, like).where(F.col("ingest_id") == F.lit(newest))
+
+    def discard(self, source: str, ingest_ids: list[str]) -> None:
+        """Take deliveries out of the landed history, whatever their age."""
+        rows = [(source, ingest_id) for ingest_id in ingest_ids]
+        self._record_expired(self.spark.createDataFrame(rows, "source string, ingest_id string"))
+
+    def _record_expired(self, deliveries: DataFrame) -> None:
+        decision = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
+        deliveries.withColumn("expired_at", F.current_timestamp()).write.mode("errorifexists").parquet(f"{self.root}/_expired/{decision}")
 
     def expire(self, as_of: str, days: int, sources: list[str] | None = None) -> DataFrame:
         """Decide retention per delivery: kept when its time is at or after
@@ -182,7 +198,5 @@ class DeliveryHistory:
             "ingest_id",
             ((delivery_time("ingest_id") >= horizon) | (F.col("ingest_id") == F.col("newest"))).alias("kept"),
         ).checkpoint()
-        expired = decided.where(~F.col("kept")).select("source", "ingest_id", F.current_timestamp().alias("expired_at"))
-        decision = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
-        expired.write.mode("errorifexists").parquet(f"{self.root}/_expired/{decision}")
+        self._record_expired(decided.where(~F.col("kept")).select("source", "ingest_id"))
         return decided

@@ -1,9 +1,9 @@
 """Incremental loads with Structured Streaming.
 
-* :func:`start_session_load` appends each arriving export file, normalised as
-  the batch session load does, to the session table. The file sink's commit
-  log and the query checkpoint make every file count exactly once across
-  stops and restarts.
+* :func:`start_session_load` appends arriving export files, normalised as the
+  batch session load does, to the session table that :func:`replace_session_table`
+  stored. Each micro-batch replaces a table partition of its own, so one that is
+  delivered again after a stop changes nothing.
 * :func:`start_book_upserts` watches the landed-delivery record and upserts
   each newly recorded book delivery. The table's commit carries the applied
   deliveries, so a replayed micro-batch finds nothing pending and changes
@@ -20,6 +20,8 @@ trigger; ``availableNow`` processes what has arrived and stops.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelhouse.functions import utc_hour_start
 from reelhouse.plans.loads import BOOKS_LOAD, STREAMS_TABLE, load_upserts
-from reelhouse.plans.normalize import normalize_streams
+from reelhouse.plans.normalize import STREAM_COLUMNS, normalize_streams
 from reelhouse.sources.landing import DELIVERY_SCHEMA, DeliveryHistory
 from reelhouse.storage.tables import Warehouse
 
@@ -49,26 +51,46 @@ def read_export_stream(spark: SparkSession, source_dir: str, file_format: str =
     return reader.format(file_format).load(source_dir)
 
 
+def replace_session_table(rows: DataFrame, location: str) -> None:
+    """Store normalised sessions as ``stream.streams`` at ``location``, ready for streamed appends.
+
+    The table is partitioned by ``loaded_by``: what a row came with, ``backfill`` here.
+    """
+    rows.sparkSession.sql("CREATE DATABASE IF NOT EXISTS `stream`")
+    rows.select(*STREAM_COLUMNS, F.lit("backfill").alias("loaded_by")).write.mode("overwrite").partitionBy("loaded_by").option(
+        "path", location
+    ).saveAsTable(STREAMS_TABLE)
+
+
+def append_sessions(batch: DataFrame, batch_id: int) -> None:
+    """Put one micro-batch into its own partition of ``stream.streams``, in place of an earlier attempt."""
+    batch.sparkSession.sql(
+        f"INSERT OVERWRITE TABLE {STREAMS_TABLE} PARTITION (loaded_by = 'batch-{batch_id}') "
+        f"SELECT {', '.join(STREAM_COLUMNS)} FROM {{batch}}",
+        batch=batch,
+    )
+
+
 def start_session_load(
     spark: SparkSession,
     source_dir: str,
-    table_dir: str,
     checkpoint_dir: str,
     file_format: str = "csv",
     available_now: bool = True,
+    append: Callable[[DataFrame, int], None] = append_sessions,
 ) -> StreamingQuery:
-    """Append normalised export rows to the session table stored at ``table_dir``."""
+    """Append normalised export rows to ``stream.streams`` as their files arrive.
+
+    One checkpoint belongs to one table: after :func:`replace_session_table`, start with a new one."""
     rows = normalize_streams(read_export_stream(spark, source_dir, file_format))
-    writer = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint_dir)
-    return _trigger(writer, available_now).start(table_dir)
+    writer = rows.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint_dir)
+    return _trigger(writer, available_now).start()
 
 
-def register_session_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Name the streamed session table ``stream.streams`` (files committed by the sink only)."""
-    spark.sql("CREATE DATABASE IF NOT EXISTS `stream`")
-    spark.sql("DROP TABLE IF EXISTS `stream`.`streams`")
-    spark.sql(f"CREATE TABLE `stream`.`streams` USING parquet LOCATION '{table_dir}'")
-    return spark.table(STREAMS_TABLE)
+def session_table(spark: SparkSession) -> DataFrame:
+    """The stored sessions, however they were loaded. Streams write in a session of their own."""
+    spark.catalog.refreshTable(STREAMS_TABLE)
+    return spark.table(STREAMS_TABLE).select(*STREAM_COLUMNS)
 
 
 def start_book_upserts(

@@ -20,8 +20,9 @@ def test_refresh_twice_keeps_history_and_answers(spark, data_dir):
     second = {r["table_name"]: r["rows"] for r in full_refresh(spark, folder, warehouse, history).collect()}
     assert first == second
     assert history.history("books").count() == books_history
-    assert history.deliveries("streams").count() == 2
-    assert history.history("streams").count() == 2 * first["stream.streams"]
+    assert history.deliveries("streams").count() == 1
+    assert history.history("streams").count() == first["stream.streams"]
+    assert history.expire("1960-01-01 00:00:00", 30).where("kept IS NULL").count() == 0
     assert all(second[name] >= 1 for name in ANSWER_TABLES)
     raw_books = spark.read.parquet(f"{folder}/books.parquet")
     assert history.deliveries("books").count() == raw_books.select("ingest_id").distinct().count()

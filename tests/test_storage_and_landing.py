@@ -13,8 +13,10 @@ from reelhouse.operators.merge import AmbiguousMergeError
 from reelhouse.plans.loads import (
     BOOKS_LOAD,
     OutOfOrderDelivery,
+    back_up,
     load_sessions_with_quarantine,
     load_upserts,
+    restore,
     transform_and_load,
 )
 from reelhouse.sources.landing import DeliveryAlreadyLanded, DeliveryHistory
@@ -208,9 +210,9 @@ def test_declared_json_schema_reads_nested_deliveries(spark, workspace, tmp_path
 def test_expired_delivery_is_not_landed_again(spark, workspace):
     _, history = workspace
     rows = spark.createDataFrame([("a", "20210101T000000Z"), ("b", "20210301T000000Z")], "title string, ingest_id string")
-    land_new_deliveries(history, "movies", rows, "unused")
+    land_new_deliveries(history, "movies", rows)
     history.expire("2021-03-01 00:00:00", 30)
-    land_new_deliveries(history, "movies", rows, "unused")
+    land_new_deliveries(history, "movies", rows)
     assert history.ever_landed().count() == 2
     assert [r["title"] for r in history.history("movies").collect()] == ["b"]
 
@@ -225,3 +227,35 @@ def test_days_have_24_hours_in_every_time_zone(spark):
             assert got == 1636502400 - 7 * 86400
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_changed_columns_keep_earlier_values(spark, workspace):
+    _, history = workspace
+    history.land("books", spark.createDataFrame([("a", 1, "20220101T000000Z")], "name string, pages bigint, ingest_id string"))
+    history.land("books", spark.createDataFrame([("20220102T000000Z", "p", "b")], "ingest_id string, publisher string, name string"))
+    assert rows_of(history.history("books").select("name", "pages", "publisher")) == [("a", 1, None), ("b", None, "p")]
+
+
+def test_nothing_landed_gives_no_rows_in_the_known_columns(spark, workspace):
+    _, history = workspace
+    empty = spark.createDataFrame([], RAW_BOOKS)
+    history.land("books", empty)
+    assert history.current("books", like=empty.schema).collect() == []
+    assert history.current("books", like=empty.schema).columns == empty.columns
+    with pytest.raises(ValueError):
+        history.history("books")
+
+
+def test_table_is_rebuilt_from_backup_after_its_deliveries_left(spark, workspace):
+    warehouse, history = workspace
+    rows = [("A", 1, "x", "p", "20220101T000000Z"), (None, 2, "x", "p", "20220101T000000Z"), ("B", 3, "y", "p", "20220102T000000Z"),
+            ("a", 4, "x", "q", "20220103T000000Z"), (None, 2, "x", "p", "20220103T000000Z")]
+    raw = spark.createDataFrame(rows, RAW_BOOKS)
+    history.land("books", raw)
+    load_upserts(warehouse, BOOKS_LOAD, history.history("books").where("ingest_id < '20220103'"))
+    history.discard("books", back_up(warehouse, BOOKS_LOAD, raw))
+    kept = history.history("books")
+    assert {r["ingest_id"] for r in kept.collect()} == {"20220103T000000Z"}
+    expected = [("a", 4, "x", "q"), ("b", 3, "y", "p"), (None, 2, "x", "p"), (None, 2, "x", "p")]
+    for _ in range(2):
+        assert rows_of(restore(warehouse, BOOKS_LOAD, kept)) == sorted(expected, key=repr)

@@ -13,7 +13,9 @@ from reelhouse.storage.tables import Warehouse, storage_root
 from reelhouse.streaming.jobs import (
     HOURLY_TABLE,
     RAW_STREAMS_SCHEMA,
-    register_session_table,
+    append_sessions,
+    replace_session_table,
+    session_table,
     start_book_upserts,
     start_hourly_title_counts,
     start_session_load,
@@ -41,16 +43,24 @@ def stage(spark, rows, folder):
     spark.createDataFrame(rows, RAW_STREAMS_SCHEMA).coalesce(1).write.option("header", True).csv(folder)
 
 
-def test_session_load_survives_restart(spark):
+def test_batch_load_then_stream_keeps_every_row_once(spark):
     root = scratch(spark)
-    source, table, checkpoint = f"{root}/in", f"{root}/table", f"{root}/checkpoint"
+    source, checkpoint = f"{root}/in", f"{root}/checkpoint"
+    replace_session_table(normalize_streams(spark.createDataFrame(LATE, RAW_STREAMS_SCHEMA)), f"{root}/table")
     stage(spark, EXPORT, f"{source}/wave1")
-    start_session_load(spark, f"{source}/*", table, checkpoint).awaitTermination()
-    start_session_load(spark, f"{source}/*", table, checkpoint).awaitTermination()
+
+    def stop_before_recording(batch, batch_id):
+        append_sessions(batch, batch_id)
+        raise InterruptedError("stopped")
+
+    with pytest.raises(StreamingQueryException, match="stopped"):
+        start_session_load(spark, f"{source}/*", checkpoint, append=stop_before_recording).awaitTermination()
+    start_session_load(spark, f"{source}/*", checkpoint).awaitTermination()
+    start_session_load(spark, f"{source}/*", checkpoint).awaitTermination()
     stage(spark, LATE, f"{source}/wave2")
-    start_session_load(spark, f"{source}/*", table, checkpoint).awaitTermination()
-    expected = normalize_streams(spark.createDataFrame(EXPORT + LATE, RAW_STREAMS_SCHEMA))
-    assert rows_of(register_session_table(spark, table)) == rows_of(expected)
+    start_session_load(spark, f"{source}/*", checkpoint).awaitTermination()
+    expected = normalize_streams(spark.createDataFrame(LATE + EXPORT + LATE, RAW_STREAMS_SCHEMA))
+    assert rows_of(session_table(spark)) == rows_of(expected)
 
 
 def test_hourly_counts_include_late_rows(spark):
