@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.llm.tables import stored
-from reelhouse.llm.token_output import tokenised
+from reelhouse.llm.token_output import ROWS_AT_ONCE, tokenised
 from reelhouse.llm.word_ids import vocabulary_type
 
 CAPACITY = 2048
@@ -130,15 +130,20 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int, capacity:
     width = np.dtype(dtype).itemsize
     tokens = stored(tokenised(texts, tokenizer_json, end_id))
     pieces = place_pieces(tokens.select("row", (F.length("tokens") / width).cast("long").alias("n")), capacity)
-    places = pieces.groupBy("row").agg(F.collect_list(F.struct("start", "length", "sequence_id", "offset")).alias("pieces"))
+    place = ["start", "length", "sequence_id", "offset"]
+    places = pieces.groupBy("row").agg(F.collect_list(F.struct(*place)).alias("pieces"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc, raw, pieces in zip(batch["id"], batch["tokens"], batch["pieces"], strict=True):
-                ids = np.frombuffer(raw, dtype).astype("<u4")
-                found = pd.DataFrame(list(pieces))
-                found["tokens"] = [ids[p["start"] : p["start"] + p["length"]].tobytes() for p in pieces]
-                yield found.assign(id=doc, doc_tokens=len(ids))
+            for first in range(0, len(batch), ROWS_AT_ONCE):
+                rows, found, ids = batch.iloc[first : first + ROWS_AT_ONCE], [], []
+                for raw, pieces in zip(rows["tokens"], rows["pieces"], strict=True):
+                    tokens = np.frombuffer(raw, dtype).astype("<u4")
+                    for p in pieces:
+                        found.append((*(p[name] for name in place), len(tokens)))
+                        ids.append(tokens[p["start"] : p["start"] + p["length"]].tobytes())
+                owners = rows["id"].repeat(rows["pieces"].map(len))
+                yield pd.DataFrame(found, columns=[*place, "doc_tokens"]).assign(id=owners.array, tokens=ids)
 
     id_type = docs.schema[id_col].dataType.simpleString()
     return tokens.join(places, "row").select("id", "tokens", "pieces").mapInPandas(
