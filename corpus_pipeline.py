@@ -15,8 +15,9 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     network = language_id.train_on(docs, F.lit(True))
     if network is None:
         return docs.where(language_id.has_letter(F.col("text")))
-    judged = language_id.identify(docs, network)
-    return judged.where(F.col("lang_pred") != language_id.UNDETERMINED).select(*docs.columns)
+    # As one struct, the documents' own columns don't clash with those of the prediction.
+    judged = language_id.identify(docs.select(F.struct(*docs.columns).alias("document"), "text"), network)
+    return judged.where(F.col("lang_pred") != language_id.UNDETERMINED).select("document.*")
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
