@@ -15,7 +15,7 @@ from typing import Any
 
 import numpy as np
 
-REMEMBERED_CHARACTERS = 1 << 21
+REMEMBERED_CHARACTERS = 1 << 20
 BATCH_CHARACTERS = 1 << 20
 # White space as byte-level tokenizers see it, and what they never merge: a word with at
 # most one space before it, the white space before that, or another single white space.
