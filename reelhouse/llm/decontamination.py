@@ -10,7 +10,13 @@ from reelhouse.llm.url_filter import LOWER, UPPER
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WINDOW_WORDS = 10
-BROADCAST_GRAMS = 500_000
+# Words whose windows are built together. Each piece of a text also holds the words that the last of them need.
+PIECE_WORDS = 1000
+# They are cut before A-Z are lower-cased, so here these belong to words.
+_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]++[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]*+"
+PIECES = f"(?=((?:{_WORD}){{1,{PIECE_WORDS + WINDOW_WORDS - 1}}}+))(?:{_WORD}){{1,{PIECE_WORDS}}}+"
+# Hashes sent to every executor take some 40 bytes each there.
+BROADCAST_HASHES = 2_000_000
 
 
 def words(text: Column) -> Column:
@@ -20,10 +26,11 @@ def words(text: Column) -> Column:
 
 
 def _windows(items: Column, length: int) -> Column:
-    """Every run of `length` words with its start."""
-    starts = F.filter(F.sequence(F.lit(0), F.greatest(F.size(items) - length, F.lit(0))), lambda _: F.size(items) >= length)
+    """Every run of `length` words that starts within the piece's own words."""
+    count = F.least(F.size(items) - length + 1, F.lit(PIECE_WORDS))
+    starts = F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
     return F.transform(starts, lambda i: F.struct(
-        i.alias("start"), F.lit(length).alias("length"), F.array_join(F.slice(items, i + 1, length), " ").alias("gram")
+        i.alias("at"), F.lit(length).alias("length"), F.array_join(F.slice(items, i + 1, length), " ").alias("gram")
     ))
 
 
@@ -46,33 +53,39 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     Returns `id`, `text_hash`, `n_words`, `n_hit` (words inside a hit), `spans` (start
     and length in words) and `items`, sorted as strings. Null texts have no words.
 
-    The benchmark's windows are counted first. A set of up to BROADCAST_GRAMS goes to
-    every executor, so that document windows are looked up where they are made and
-    only hits are shuffled; a larger set is joined by shuffling both sides.
+    Texts are cut into pieces that overlap by a window, so that a long text takes no
+    more memory for its windows than a short one. Every window's hash is looked up among
+    those of the benchmark, and the hits are then compared word by word. Up to
+    BROADCAST_HASHES hashes go to every executor; more are joined by shuffling.
     """
     grams = stored(benchmark_grams(benchmark))
-    stats = grams.agg(F.count("*").alias("n"), F.collect_set("length").alias("lengths"), F.sum(F.size("items")).alias("refs")).first()
-    known = F.broadcast(grams) if max(stats["n"], stats["refs"] or 0) <= BROADCAST_GRAMS else grams
-    known = known.select(F.col("gram").alias("known"), "items")
-    summary = F.struct(F.lit(-1).alias("start"), F.lit(0).alias("length"), F.lit(None).cast("string").alias("gram"))
-    # The words are bound to a lambda variable, which keeps them from being split anew for every window.
-    windows = F.transform(F.array(words(F.col(text_col))), lambda w: F.struct(
-        F.size(w).cast("long").alias("n_words"),
-        F.concat(F.array(summary), *[_windows(w, n) for n in sorted(stats["lengths"])]).alias("windows"),
-    ))
-    found = (
-        docs.select(F.col(id_col).alias("id"), F.xxhash64(F.col(text_col)).alias("text_hash"), F.inline(windows))
-        .select("id", "text_hash", "n_words", F.inline("windows"))
-        .join(known, F.col("gram") == F.col("known"), "left")
-        .where("start < 0 or known is not null")
+    hashes = stored(grams.select(F.xxhash64("gram").alias("known")).distinct())
+    lengths = [r["length"] for r in grams.select("length").distinct().collect()]
+    known = F.broadcast(hashes) if hashes.count() <= BROADCAST_HASHES else hashes
+    pieces = F.regexp_extract_all(F.coalesce(F.col(text_col), F.lit("")), F.lit(PIECES), F.lit(1))
+    cut = docs.select(
+        F.col(id_col).alias("id"), F.xxhash64(F.col(text_col)).alias("text_hash"),
+        F.posexplode(F.when(F.size(pieces) > 0, pieces).otherwise(F.array(F.lit("")))).alias("piece", "part"),
+    ).select("id", "text_hash", "piece", words(F.col("part")).alias("w"))
+    # One row per piece without a window counts its words.
+    summary = F.struct(F.lit(-1).alias("at"), F.least(F.size("w"), F.lit(PIECE_WORDS)).alias("length"), F.lit(None).cast("string").alias("gram"))
+    windows = cut.select("id", "text_hash", "piece", F.inline(F.concat(F.array(summary), *[_windows(F.col("w"), n) for n in sorted(lengths)])))
+    counted = F.col("at") < 0
+    likely = windows.withColumn("hash", F.when(~counted, F.xxhash64("gram"))).join(known, F.col("hash") == F.col("known"), "left").where(
+        counted | F.col("known").isNotNull()
     )
-    hit = F.col("start") >= 0
+    # No gram holds a blank at its start, so the counting rows match none and spread over all tasks.
+    key = F.coalesce("gram", F.concat(F.lit(" "), F.col("text_hash").cast("string")))
+    found = likely.withColumn("key", key).join(
+        grams.select(F.col("gram").alias("key"), "items"), "key", "left"
+    ).where(counted | F.col("items").isNotNull())
+    start = (F.col("piece") * PIECE_WORDS + F.col("at")).alias("start")
     per_text = found.groupBy("id", "text_hash").agg(
-        F.max("n_words").alias("n_words"),
-        F.count(F.when(~hit, 1)).alias("_rows"),
-        F.array_sort(F.collect_set(F.when(hit, F.struct("start", "length")))).alias("spans"),
+        F.count(F.when(counted & (F.col("piece") == 0), 1)).alias("_rows"),
+        F.sum(F.when(counted, F.col("length").cast("long"))).alias("_words"),
+        F.array_sort(F.collect_set(F.when(~counted, F.struct(start, "length")))).alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
-    )
+    ).select("id", "text_hash", F.expr("_words div _rows").alias("n_words"), "_rows", "spans", "items")
     covered = F.aggregate(
         "spans",
         F.struct(F.lit(0).alias("end"), F.lit(0).cast("long").alias("total")),
