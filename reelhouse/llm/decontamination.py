@@ -11,7 +11,7 @@ from reelhouse.llm.url_filter import LOWER, UPPER
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WINDOW_WORDS = 10
 # Words whose windows are built together. Each piece of a text also holds the words that the last of them need.
-PIECE_WORDS = 1000
+PIECE_WORDS = 10_000
 # They are cut before A-Z are lower-cased, so here these belong to words.
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]++[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]*+"
 PIECES = f"(?=((?:{_WORD}){{1,{PIECE_WORDS + WINDOW_WORDS - 1}}}+))(?:{_WORD}){{1,{PIECE_WORDS}}}+"
@@ -62,11 +62,12 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     hashes = stored(grams.select(F.xxhash64("gram").alias("known")).distinct())
     lengths = [r["length"] for r in grams.select("length").distinct().collect()]
     known = F.broadcast(hashes) if hashes.count() <= BROADCAST_HASHES else hashes
-    pieces = F.regexp_extract_all(F.coalesce(F.col(text_col), F.lit("")), F.lit(PIECES), F.lit(1))
+    # A text of up to two characters a word is one piece in any case.
+    pieces = F.when(F.length(text_col) > 2 * PIECE_WORDS, F.regexp_extract_all(text_col, F.lit(PIECES), F.lit(1))).otherwise(F.array(text_col))
     cut = docs.select(
         F.col(id_col).alias("id"), F.xxhash64(F.col(text_col)).alias("text_hash"),
-        F.posexplode(F.when(F.size(pieces) > 0, pieces).otherwise(F.array(F.lit("")))).alias("piece", "part"),
-    ).select("id", "text_hash", "piece", words(F.col("part")).alias("w"))
+        F.posexplode_outer(pieces).alias("piece", "part"),
+    ).select("id", "text_hash", F.coalesce("piece", F.lit(0)).alias("piece"), words(F.col("part")).alias("w"))
     # One row per piece without a window counts its words.
     summary = F.struct(F.lit(-1).alias("at"), F.least(F.size("w"), F.lit(PIECE_WORDS)).alias("length"), F.lit(None).cast("string").alias("gram"))
     windows = cut.select("id", "text_hash", "piece", F.inline(F.concat(F.array(summary), *[_windows(F.col("w"), n) for n in sorted(lengths)])))

@@ -6,7 +6,7 @@ import random
 import re
 from collections.abc import Iterator
 from functools import cache
-from html.parser import HTMLParser
+from html import unescape
 from math import exp
 
 import numpy as np
@@ -29,66 +29,117 @@ SCOPES = frozenset("ul ol dl table article section div main body html aside nav
 PARTS = frozenset("html body article main nav aside header footer form".split())
 
 
-class ElementTree(HTMLParser):
+BLANK = r"\t\n\f\r "
+TAG_NAME = re.compile(f"[A-Za-z][^{BLANK}/>]*+")
+# The end of a tag, or one attribute with its value in double, single or no quotes. An open quote runs to the end of the page.
+ATTRIBUTE = re.compile(
+    f"[{BLANK}/]*+(?:(>)|(=?[^{BLANK}/>=]*+)(?:[{BLANK}]*+=[{BLANK}]*+(?:\"([^\"]*+)(?:\"|\\Z)|'([^']*+)(?:'|\\Z)|([^{BLANK}>]*+)))?+)"
+)
+EMPTY_COMMENT = re.compile("-?>")
+COMMENT_END = re.compile("--!?>")
+RAW_END = {tag: re.compile(f"</{tag}(?=[{BLANK}/>])", re.IGNORECASE) for tag in ("script", "style")}
+
+
+class ElementTree:
     """Elements in page order with parent and features; texts and block edges with their element.
 
+    Broken markup is read as browsers do: a comment or tag that is never closed takes
+    the rest of the page. Every character is read once, whatever is left open.
+
     Only a `labelled` page says in `data-content` whether an element is content. Elsewhere
     the attribute can hold anything, such as the text of a pop-over.
     """
 
     def __init__(self, html: str, labelled: bool = False):
-        super().__init__(convert_charrefs=True)
         self.labelled = labelled
         self.tags, self.parents, self.features, self.labels = ["#page"], [-1], [["#page"]], [1]
         self.pieces: list[tuple[int, str | None]] = []
         self.open = [0]
-        self.feed(html)
-        self.close()
-
-    def handle_starttag(self, tag: str, attrs: list) -> None:
+        # Places in `open` by tag, and those of all scopes.
+        self.places: dict[str, list[int]] = {}
+        self.scopes = [0]
+        self._read(html)
+
+    def _read(self, html: str) -> None:
+        text_from, at = 0, html.find("<")
+        while at >= 0:
+            after = self._markup(html, at, text_from)
+            if after is None:
+                at = html.find("<", at + 1)
+            else:
+                text_from, at = after, html.find("<", after)
+        self._text(html[text_from:])
+
+    def _markup(self, html: str, at: int, text_from: int) -> int | None:
+        """Take the text before the markup at `at` and the markup itself; return its end, or None for a mere `<`."""
+        closing = html.startswith("/", at + 1)
+        name = TAG_NAME.match(html, at + 1 + closing)
+        if not name and not closing and html[at + 1 : at + 2] not in ("!", "?"):
+            return None
+        self._text(html[text_from:at])
+        if not name:
+            if not html.startswith("<!--", at):
+                return html.find(">", at) + 1 or len(html)
+            if short := EMPTY_COMMENT.match(html, at + 4):
+                return short.end()
+            end = COMMENT_END.search(html, at + 4)
+            return end.end() if end else len(html)
+        named, end = {}, name.end()
+        while end < len(html):
+            part = ATTRIBUTE.match(html, end)
+            end = part.end()
+            if part[1]:
+                break
+            named.setdefault(part[2].lower(), part[3] or part[4] or part[5] or "")
+        else:
+            return end
+        tag = name[0].lower()
+        if closing:
+            self._end(tag)
+        else:
+            self._start(tag, named)
+            if tag in RAW_END:
+                raw = RAW_END[tag].search(html, end)
+                return raw.start() if raw else len(html)
+        return end
+
+    def _text(self, text: str) -> None:
+        if text:
+            self.pieces.append((self.open[-1], unescape(text)))
+
+    def _start(self, tag: str, named: dict[str, str]) -> None:
         if tag in BLOCKS:
-            self._leave({"p"}, SCOPES)
+            self._leave({"p"})
             self.pieces.append((0, None))
         if tag in SAME_LEVEL:
-            self._leave(SAME_LEVEL[tag], SCOPES)
-        named = dict(attrs)
-        names = " ".join(named.get(a) or "" for a in ("class", "id", "role")).lower()
+            self._leave(SAME_LEVEL[tag])
+        names = unescape(" ".join(named.get(a, "") for a in ("class", "id", "role"))).lower()
         self.features.append([*([f"<{tag}>"] if tag in PARTS else []), *{w.rstrip("s") for w in re.findall("[a-z]+", names)}])
         self.labels.append(int(named["data-content"]) if self.labelled else 0)
         self.tags.append(tag)
         self.parents.append(self.open[-1])
         if tag not in VOID:
+            self.places.setdefault(tag, []).append(len(self.open))
+            if tag in SCOPES:
+                self.scopes.append(len(self.open))
             self.open.append(len(self.tags) - 1)
         elif tag == "br":
             self.pieces.append((self.open[-1], " "))
 
-    def handle_startendtag(self, tag: str, attrs: list) -> None:
-        self.handle_starttag(tag, attrs)
-
-    def handle_endtag(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
         if tag in BLOCKS:
             self.pieces.append((0, None))
-        self._leave({tag}, frozenset() if tag in SCOPES else SCOPES)
-
-    def handle_data(self, data: str) -> None:
-        self.pieces.append((self.open[-1], data))
-
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Skip `<![` without a name as browsers do, where the base class raises an error."""
-        try:
-            return super().parse_marked_section(i, report)
-        except AssertionError:
-            return self.parse_bogus_comment(i)
+        self._leave({tag}, across=tag in SCOPES)
 
-    def _leave(self, tags: set[str], stop: frozenset[str]) -> None:
-        """Close the innermost open element of `tags`, unless one of `stop` lies in between."""
-        for at in range(len(self.open) - 1, 0, -1):
-            tag = self.tags[self.open[at]]
-            if tag in tags:
-                del self.open[at:]
-                return
-            if tag in stop:
-                return
+    def _leave(self, tags: set[str], across: bool = False) -> None:
+        """Close the innermost open element of `tags`; unless `across`, only if no scope was opened within it."""
+        at = max((self.places[t][-1] for t in tags if self.places.get(t)), default=0)
+        if at and (across or at >= self.scopes[-1]):
+            for element in self.open[at:]:
+                self.places[self.tags[element]].pop()
+            del self.open[at:]
+            while self.scopes[-1] >= at:
+                self.scopes.pop()
 
 
 class ContentModel:
@@ -160,7 +211,7 @@ class ContentModel:
 # Names that pages give to the parts around an article, and to the article itself.
 ASIDE = ("ad ads advert advertisement sponsored promo banner sidebar menu navigation navbar breadcrumb cookie consent notice alert "
          "popup modal newsletter subscribe share social related recommended comment comments reply discussion footer header "
-         "masthead login search copyright widget disclaimer toolbar pagination").split()
+         "masthead login search copyright widget disclaimer toolbar pagination links toplinks gdpr privacy replies responses").split()
 ARTICLE = "content article post entry story body text main page".split()
 
 
@@ -232,7 +283,10 @@ def main_text(html: str | None, model: ContentModel) -> str:
 
 
 def extract_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
-    """Add `main_text` to every page, from its whole html; empty for null and where no element is content."""
+    """Add `main_text` to every page, from its whole html; empty for null and where no element is content.
+
+    A column of that name is replaced.
+    """
     shared = pages.sparkSession.sparkContext.broadcast(content_model())
 
     @F.pandas_udf("string")
