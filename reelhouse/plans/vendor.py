@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions import utc_date, utc_month
-from reelhouse.operators.ranking import top_n
+from reelhouse.operators.ranking import top_n, top_n_per_group
+from reelhouse.plans.matching import loose_form
 
 TOP_REVIEWED = 20
 LONG_TEXT_CHARS = 1000
@@ -156,3 +157,49 @@ def review_sentiment_by_title(reviews: DataFrame, streams: DataFrame) -> DataFra
         F.try_divide(F.col("positive_reviews"), F.col("__rated")).alias("positive_share"),
         F.coalesce("sessions", F.lit(0)).cast("long").alias("sessions"),
     )
+
+
+def title_review_keywords(reviews: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` words that most set each movie's reviews apart from all others.
+
+    A word scores the title's reviews with it times ln(all reviews / all reviews with
+    it), rounded to 6 decimals; words of score 0 are left out and ties go by word. A
+    review counts once for a word or title that it repeats.
+    """
+    worded = reviews.where("text IS NOT NULL").select(
+        F.array_distinct("movie_titles").alias("titles"),
+        F.array_distinct(F.regexp_extract_all("text", F.lit(r"[\p{L}\p{M}]+"), F.lit(0))).alias("words"),
+    )
+    total = worded.select(_count().alias("total"))
+    spread = worded.select("titles", F.explode("words").alias("word"))
+    everywhere = spread.groupBy("word").agg(_count().alias("with_word"))
+    by_title = spread.select(F.explode("titles").alias("movie_title"), "word").where("movie_title IS NOT NULL").groupBy(
+        "movie_title", "word"
+    ).agg(_count().alias("reviews"))
+    rarity = F.log(total.scalar() / F.col("with_word"))
+    scored = by_title.join(everywhere, "word").withColumn("score", F.round(F.col("reviews") * rarity, 6)).where("score > 0")
+    return top_n_per_group(scored, ["movie_title"], [F.desc("score"), F.asc("word")], n).select(
+        "movie_title", "rank", "word", "reviews", "score"
+    )
+
+
+def adaptation_candidates(books: DataFrame, movies: DataFrame, streams: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Books that are no movies yet, by authors whose other books draw viewers as movies.
+
+    ``author_viewers`` are the distinct viewers of all the author's adapted books. Books
+    whose name nearly equals a catalogue title are no candidates, as they may be adapted.
+    """
+    written = books.where("name IS NOT NULL AND author IS NOT NULL").select("name", "author").distinct()
+    titles = movies.where("title IS NOT NULL").select(F.col("title").alias("name")).distinct()
+    watched = streams.where("movie_title IS NOT NULL AND user_email IS NOT NULL").select(
+        F.col("movie_title").alias("name"), "user_email"
+    ).distinct()
+    drawn = written.join(titles, "name", "left_semi").join(watched, "name").select("author", "user_email").distinct()
+    authors = drawn.groupBy("author").agg(_count().alias("author_viewers"))
+    nearly = titles.select(loose_form("name").alias("form")).where("form <> ''").distinct()
+    unfilmed = written.join(titles, "name", "left_anti").withColumn("form", loose_form("name")).join(nearly, "form", "left_anti")
+    rated = book_review_ratings(reviews).withColumnRenamed("book_title", "name")
+    return (
+        unfilmed.join(authors, "author").join(rated, "name", "left")
+        .select("name", "author", "author_viewers", F.coalesce("reviews", F.lit(0)).cast("long").alias("reviews"), "mean_rate")
+    )

@@ -452,3 +452,27 @@ def quarantine_bad_sessions(raw_streams: DataFrame) -> DataFrame:
     """Raw export rows that fail validation, with their reason."""
     export = raw_streams.select("movie_title", "user_email", "size_mb", "start_at", "end_at")
     return quarantine_reason(export).where(F.col("reason").isNotNull())
+
+
+HOUR_MICROS = 3_600_000_000
+
+
+def hourly_traffic(streams: DataFrame) -> DataFrame:
+    """Sessions running in each UTC clock hour and the megabytes they deliver in it.
+
+    A session delivers its megabytes evenly between its bounds; one of zero length
+    delivers everything in the hour of its start. A session that ends on the hour does
+    not run in the next one. Sessions without both bounds, with an end before the start
+    or without a readable size are left out.
+    """
+    sessions = streams.select(
+        F.unix_micros("start_at").alias("start"), F.unix_micros("end_at").alias("end"), decimal_text("size_mb").alias("mb")
+    ).where("end >= start AND mb IS NOT NULL")
+    first, last = F.expr(f"floor(start / {HOUR_MICROS})"), F.expr(f"floor(greatest(start, end - 1) / {HOUR_MICROS})")
+    hours = sessions.select("start", "end", "mb", F.explode(F.sequence(first, last)).alias("hour"))
+    opens = F.col("hour") * HOUR_MICROS
+    within = F.least("end", opens + HOUR_MICROS) - F.greatest("start", opens)
+    share = F.when(F.col("end") > F.col("start"), within / (F.col("end") - F.col("start"))).otherwise(1.0)
+    return hours.groupBy(F.timestamp_micros(opens).alias("hour")).agg(
+        F.count(F.lit(1)).alias("sessions"), F.sum(F.col("mb") * share).alias("delivered_mb")
+    )

@@ -572,3 +572,19 @@ def review_sentiment_by_title(spark: SparkSession, folder: str) -> DataFrame:
     reduced to one row per title before they meet."""
     r = _raw(spark, folder)
     return vendor.review_sentiment_by_title(r.reviews(), r.streams())
+
+
+def title_review_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten words that most set each movie's reviews apart from all others."""
+    return vendor.title_review_keywords(_raw(spark, folder).reviews())
+
+
+def adaptation_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Books that are no movies yet, by authors whose other books draw viewers as movies."""
+    r = _raw(spark, folder)
+    return vendor.adaptation_candidates(r.books(), r.movies(), r.streams(), r.reviews())
+
+
+def hourly_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions and megabytes delivered in each UTC clock hour, to plan bandwidth."""
+    return viewing.hourly_traffic(_raw(spark, folder).streams())
