@@ -259,21 +259,26 @@ def rolling_weekly_active_viewers(streams: DataFrame, days: int = 7) -> DataFram
     """For every day from the first to the last start date, distinct viewers
     with a session starting that day or the ``days - 1`` days before.
 
-    Each (viewer, day) is spread to the days whose window holds it, so the
-    distinct count runs as an ordinary aggregation keyed by (day, viewer)."""
+    An active day counts its viewer in for ``days`` days, or until the viewer's
+    next active day counts in again. These stretches never overlap, so adding
+    up where they begin and end gives the distinct viewers of every day, from
+    one row per viewer and active day."""
     active = (
         streams.where(F.col("user_email").isNotNull() & F.col("start_at").isNotNull())
         .select("user_email", utc_date("start_at").alias("active_day"))
         .distinct()
     )
-    span = active.agg(F.min("active_day").alias("first"), F.max("active_day").alias("last"))
-    calendar = span.select(F.explode(F.sequence("first", "last")).alias("day"))
-    last_day = span.select("last").scalar()
-    spread = active.select(
-        "user_email", F.explode(F.sequence("active_day", F.date_add("active_day", days - 1))).alias("day")
-    ).where(F.col("day") <= last_day)
-    counts = spread.groupBy("day").agg(F.count_distinct("user_email").cast("long").alias("viewers"))
-    return calendar.join(counts, "day", "left").select("day", F.coalesce("viewers", F.lit(0)).alias("viewers"))
+    next_day = F.lead("active_day").over(Window.partitionBy("user_email").orderBy("active_day"))
+    changes = active.select("active_day", F.least(F.date_add("active_day", days), next_day).alias("until")).select(
+        "active_day", F.explode(F.create_map("active_day", F.lit(1), "until", F.lit(-1))).alias("day", "change")
+    )
+    per_day = changes.groupBy("day").agg(F.sum("change").alias("change"), F.max("active_day").alias("active_day"))
+    # One row per calendar day from here on.
+    calendar = per_day.agg(F.min("day").alias("first"), F.max("active_day").alias("last")).select(
+        F.explode(F.sequence("first", "last")).alias("day")
+    )
+    running = F.sum(F.coalesce("change", F.lit(0))).over(Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0))
+    return calendar.join(per_day, "day", "left").select("day", running.cast("long").alias("viewers"))
 
 
 LENGTH_BANDS = [(None, 0.0, "negative"), (0.0, 10.0, "0-10"), (10.0, 30.0, "10-30"), (30.0, 60.0, "30-60"),

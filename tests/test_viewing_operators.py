@@ -127,6 +127,13 @@ def test_rolling_week_fills_gaps(spark):
     assert got[(day + dt.timedelta(days=9)).date()] == 1
 
 
+def test_rolling_window_of_any_length(spark):
+    day = dt.datetime(1900, 1, 1, 12)
+    rows = [("m", v, "1", day + dt.timedelta(days=d), day) for v, d in (("a", 0), ("b", 2), ("a", 2), ("a", 3))]
+    got = viewing.rolling_weekly_active_viewers(spark.createDataFrame(rows, SESSIONS), days=2**31 - 10).orderBy("day").collect()
+    assert [r["viewers"] for r in got] == [1, 1, 2, 2]
+
+
 def test_top_titles_keep_ten_per_month_with_title_ties(spark):
     rows = [(f"t{i % 12}", "u", "1", EPOCH, EPOCH) for i in range(24)] + [("t5", "u", "1", EPOCH, EPOCH)]
     got = viewing.top_titles_by_month(spark.createDataFrame(rows, SESSIONS)).orderBy("rank").collect()
