@@ -74,7 +74,7 @@ class Vocabulary:
     def covered(self, ids: list[list[int]], texts: list[bytes]) -> list[bool]:
         """Whether each text is exactly the bytes of its ids."""
         flat = list(chain.from_iterable(ids))
-        ends = np.concatenate(([0], np.cumsum(self.lengths[np.array(flat, np.int64)])))[np.cumsum([len(i) for i in ids])]
+        ends = np.concatenate(([0], np.cumsum(self.lengths[np.array(flat, np.int64)])))[np.cumsum([len(i) for i in ids], dtype=np.int64)]
         if b"".join([self.pieces[i] for i in flat]) == b"".join(texts) and (ends == np.cumsum([len(t) for t in texts])).all():
             return [True] * len(texts)
         return [b"".join([self.pieces[i] for i in found]) == text for found, text in zip(ids, texts, strict=True)]
