@@ -112,7 +112,7 @@ def align(a: list[list[int]], b: list[list[int]], a_vocabulary: Vocabulary, b_vo
         names[np.arange(len(ids)) + np.repeat(before, np.diff(cuts))] = vocabulary.names[ids + closing]
     names, raw = names.tolist(), pairs.tobytes()
 
-    a_ends, b_ends = (np.concatenate(([0], np.cumsum([len(ids) for ids in texts]))) for texts in (a, b))
+    a_ends, b_ends = (np.concatenate(([0], np.cumsum([len(ids) for ids in texts], dtype=np.int64))) for texts in (a, b))
     totals = np.stack((a_ends, b_ends, np.searchsorted(a_cuts, a_ends), in_group[a_ends]), axis=1)
     sizes = np.diff(totals, axis=0).astype("<i8").tobytes()
     link_ends, name_ends = (linked.starts[a_ends] * pairs.itemsize).tolist(), (a_ends + b_ends).tolist()

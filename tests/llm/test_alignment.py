@@ -70,3 +70,10 @@ def test_sparse_product_matches_dense():
     rows = np.repeat(np.arange(9), np.diff(product.starts))
     assert set(zip(rows.tolist(), product.columns.tolist(), strict=True)) == set(zip(*map(np.ndarray.tolist, np.nonzero(dense[0].astype(int) @ dense[1])), strict=True))
     assert (a.row_sizes_times(b) == (dense[0].astype(int) @ dense[1]).sum(axis=1)).all()
+
+
+def test_texts_without_new_words():
+    tool = alignment.Aligner(tokenizer_json("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    first = list(tool.align(["the quick fox"]))
+    assert list(tool.align(["the quick fox"])) == first
+    assert list(tool.align([None, ""])) == [(b"", b"", bytes(32))] * 2
