@@ -2,6 +2,7 @@
 
 import hashlib
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -77,3 +78,37 @@ def test_texts_without_new_words():
     first = list(tool.align(["the quick fox"]))
     assert list(tool.align(["the quick fox"])) == first
     assert list(tool.align([None, ""])) == [(b"", b"", bytes(32))] * 2
+
+
+def test_pairs_within_groups():
+    """Links and pairs apart are together all pairs of tokens of a group, each as often as it occurs."""
+    tool = alignment.Aligner(tokenizer_json("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    # Made-up texts; in the last ones, tokens of both hardly ever end together.
+    texts = ["The quick brown fox", "unmistakably antidisestablishmentarianism", "ab" * 3000, "xyzzyx" * 50_000]
+    dtype = alignment.pair_type(tool.a_vocabulary.size, tool.b_vocabulary.size)
+    some_apart = 0
+    for text, (pairs, groups, sizes) in zip(texts, tool.align(texts), strict=True):
+        end = int(np.frombuffer(sizes, "<i8")[3]) * np.dtype(dtype).itemsize
+        got = Counter(np.frombuffer(pairs[:end], dtype).tolist())
+        for pair, times in np.frombuffer(pairs[end:], alignment.apart_type(dtype)).tolist():
+            got[pair] += times
+            some_apart += times
+        expected = Counter()
+        for group in groups[:-1].decode().split(";"):
+            a, b = (Counter(map(int, ids.split(","))) for ids in group.split("|"))
+            for i, j in product(a, b):
+                expected[i * tool.b_vocabulary.size + j] += a[i] * b[j]
+        assert got == expected, text[:40]
+    assert some_apart > 0
+
+
+def test_long_stretch_without_common_ends():
+    """Two made-up vocabularies, whose tokens of two bytes stand one byte apart: as many pairs as n * n, but few different ones."""
+    n = 200_000
+    vocabulary = [alignment.Vocabulary([b"x", b"xx"], end) for end in "|;"]
+    ((links, apart, _, sizes),) = alignment.align([[0] + [1] * n], [[1] * n + [0]], *vocabulary)
+    assert np.frombuffer(sizes, "<i8").tolist() == [n + 1, n + 1, 1, 2 * n + 1]
+    found = Counter(np.frombuffer(links, "<u4").tolist())
+    for pair, times in np.frombuffer(apart, alignment.apart_type("<u4")).tolist():
+        found[pair] += times
+    assert found == {0: 1, 1: n, 2: n, 3: n * n}
