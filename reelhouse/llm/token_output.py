@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Callable, Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
@@ -99,16 +101,18 @@ def tokenised(docs: DataFrame, model: str, end_id: int) -> DataFrame:
     Ids have the width that `id_type` gives for the tokenizer's vocabulary.
     """
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(model)
         end = np.array([end_id], encoder.dtype).tobytes()
         for batch in batches:
+            tokens = encoder.encode(text.as_py() for text in batch["text"])
             for first in range(0, len(batch), ROWS_AT_ONCE):
-                rows = batch.iloc[first : first + ROWS_AT_ONCE]
-                yield rows.drop(columns="text").assign(tokens=[ids + end for ids in encoder.encode(rows["text"])])
+                rows = batch.slice(first, ROWS_AT_ONCE)
+                ids = pa.array([ids + end for ids in islice(tokens, len(rows))], pa.binary())
+                yield pa.RecordBatch.from_arrays([*rows.columns[:-1], ids], [*rows.schema.names[:-1], "tokens"])
 
     kept = [f for f in docs.schema if f.name != "text"]
-    return docs.select(*[f.name for f in kept], "text").mapInPandas(run, StructType([*kept, StructField("tokens", BinaryType())]))
+    return docs.select(*[f.name for f in kept], "text").mapInArrow(run, StructType([*kept, StructField("tokens", BinaryType())]))
 
 
 def _counted(dtype: str) -> Callable:

@@ -1,7 +1,7 @@
 """Token ids of texts, put together from those of their words.
 
 Byte-pair encoders work on one word at a time, and few words make up most of a
-corpus. Each worker process therefore remembers what it encoded last.
+corpus. Each word is therefore encoded once for many texts.
 """
 
 from __future__ import annotations
@@ -14,15 +14,20 @@ from functools import lru_cache
 from typing import Any
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 REMEMBERED_CHARACTERS = 1 << 20
 BATCH_CHARACTERS = 1 << 20
+ENCODED_CHARACTERS = 1 << 23
+WORDS_AT_ONCE = 1 << 14
 # White space as byte-level tokenizers see it, and what they never merge: a word with at
 # most one space before it, the white space before that, or another single white space.
-SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
+SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 SPACED_WORDS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
-# Latin letters and then signs, without the apostrophe, which can begin a suffix.
-LETTERS_AND_SIGNS = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+LATIN = "A-Za-zÀ-ÖØ-öø-ÿ"
+LATIN_WORD = re.compile(f" ?[{LATIN}]+")
+LETTER_AND_SIGN = rf"([{LATIN}])([!-/:-@\[-`{{-~])"
 
 
 class WordMemory:
@@ -48,13 +53,13 @@ class WordMemory:
         return self.young
 
 
-def batches_of_texts(texts: Iterable[str | None]) -> Iterator[list[str]]:
-    """Texts in lists of about BATCH_CHARACTERS, null as empty."""
+def batches_of_texts(texts: Iterable[str | None], characters: int = BATCH_CHARACTERS) -> Iterator[list[str]]:
+    """Texts in lists of about as many characters, null as empty."""
     held, size = [], 0
     for text in texts:
         held.append(text or "")
         size += len(held[-1])
-        if size > BATCH_CHARACTERS:
+        if size > characters:
             yield held
             held, size = [], 0
     if held:
@@ -81,27 +86,41 @@ def byte_characters() -> dict[int, str]:
     return {b: chr(b if b in printable else next(others)) for b in range(256)}
 
 
-def word_splitter(definition: dict) -> Callable[[str], list[str]] | None:
-    """How to cut text into words that a tokenizer encodes like the whole, or None where that is not known.
+def spaced_words(texts: pa.Array) -> pa.Array:
+    """`texts` with a NUL before each word and the space that belongs to it."""
+    marked = pc.replace_substring(pc.replace_substring(texts, " ", "\0 "), "\n", "\0\n\0")
+    runs = pc.match_substring_regex(texts, f"[{SPACE}]{{2}}")
+    found = ["\0".join(SPACED_WORDS.findall(text)) for text in texts.filter(runs).to_pylist()]
+    return pc.replace_with_mask(marked, runs, pa.array(found, texts.type))
+
+
+def bare_words(texts: pa.Array) -> pa.Array:
+    """`texts` with a NUL in place of each space and line end."""
+    return pc.replace_substring(pc.replace_substring(texts, " ", "\0"), "\n", "\0")
+
+
+def word_marker(definition: dict) -> Callable[[pa.Array], pa.Array] | None:
+    """How to mark the words that a tokenizer encodes like the whole text, or None where that is not known.
 
     Known are byte-level tokenizers that keep white space with the words, and those
     that drop it and never join what it separates.
     """
     before, normalizer = definition["pre_tokenizer"] or {}, definition["normalizer"]
     if before["type"] == "ByteLevel" and before["use_regex"] and not before["add_prefix_space"] and not normalizer:
-        return SPACED_WORDS.findall
+        return spaced_words
     steps = [step["type"] for step in before.get("pretokenizers", [])]
     changes = {step["type"] for step in (normalizer or {}).get("normalizers", [])}
     if steps == ["Split", "ByteLevel"] and before["pretokenizers"][0]["behavior"] == "Removed" and changes <= {"NFC", "Replace", "Lowercase"}:
-        return lambda text: text.replace("\n", " ").split(" ")
+        return bare_words
     return None
 
 
 class TextEncoder:
     """Ids of whole texts in the type `dtype`, equal to those of one plain call of the tokenizer.
 
-    New words of Latin letters go straight to the tokenizer's model, which is
-    twice as fast as its text pipeline.
+    Texts are cut into words, and signs from the letters before them, so that the
+    different words of ENCODED_CHARACTERS are few. Those of Latin letters go straight to
+    the tokenizer's model, which is twice as fast as its text pipeline.
     """
 
     def __init__(self, model: str):
@@ -114,10 +133,12 @@ class TextEncoder:
         definition = json.loads(model)
         self.lower = '"Lowercase"' in json.dumps(definition["normalizer"])
         self.dtype = id_type(self.tokenizer)
-        self.split = word_splitter(definition)
+        self.mark = word_marker(definition)
+        # Texts that hold the mark, or a token that can span several words, are not cut.
+        added = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.uncut = "(?i)" + "|".join(["\\x00", *added])
         self.characters = byte_characters()
         self.id_bytes = [np.array(i, self.dtype).tobytes() for i in range(max(self.tokenizer.get_vocab().values()) + 1)]
-        self.memory = WordMemory(self._encode)
 
     def _unit(self, text: str) -> bytes:
         """Ids of text that the pipeline would hand to the model in one piece."""
@@ -125,30 +146,43 @@ class TextEncoder:
             text = text.encode().decode("latin-1").translate(self.characters)
         return b"".join([self.id_bytes[t.id] for t in self.model.tokenize(text)])
 
-    def _encode(self, words: list[str]) -> list[bytes]:
-        parts = [LETTERS_AND_SIGNS.fullmatch(word) for word in words]
-        others = [word for word, part in zip(words, parts, strict=True) if not part]
-        rest = iter(self.tokenizer.encode_batch_fast(others, add_special_tokens=False))
-        return [self._letters(*p.groups()) if p else np.array(next(rest).ids, self.dtype).tobytes() for p in parts]
+    def _plain(self, texts: list[str]) -> Iterator[bytes]:
+        return (np.array(e.ids, self.dtype).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+
+    def _words(self, words: list[str]) -> pa.Array:
+        latin = [LATIN_WORD.fullmatch(word) is not None for word in words]
+        rest = self._plain([word for word, known in zip(words, latin, strict=True) if not known])
+        ids = [self._unit(word.lower() if self.lower else word) if known else next(rest) for word, known in zip(words, latin, strict=True)]
+        return pa.array(ids, pa.binary())
+
+    def _different(self, words: pa.Array) -> pa.Array:
+        """Ids of each word, a few words at a time, as Python's strings take much memory."""
+        starts = range(0, len(words), WORDS_AT_ONCE)
+        return pa.concat_arrays([pa.array([], pa.binary()), *(self._words(words[k : k + WORDS_AT_ONCE].to_pylist()) for k in starts)])
 
-    def _letters(self, letters: str, signs: str) -> bytes:
-        if not signs:
-            return self._unit(letters.lower() if self.lower else letters)
-        known = self.memory.young.get(letters) or self._unit(letters.lower() if self.lower else letters)
-        return known + (self.memory.young.get(signs) or self._unit(signs))
+    def _joined(self, texts: pa.Array) -> pa.Array:
+        """Ids of each text, from those of its words."""
+        marked = pc.replace_substring_regex(self.mark(texts), LETTER_AND_SIGN, "\\1\0\\2")
+        words = pc.split_pattern(marked, "\0")
+        starts, places = words.offsets, words.values.dictionary_encode()
+        del marked, words
+        return pc.binary_join(pa.ListArray.from_arrays(starts, self._different(places.dictionary).take(places.indices)), b"")
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
-        for batch in batches_of_texts(texts):
-            if not self.split:
-                yield from (np.array(e.ids, self.dtype).tobytes() for e in self.tokenizer.encode_batch_fast(batch, add_special_tokens=False))
-                continue
-            words = [self.split(text) for text in batch]
-            known = self.memory.know(set().union(*words))
-            for text in words:
-                yield b"".join(map(known.__getitem__, text))
+        if not self.mark:
+            for batch in batches_of_texts(texts):
+                yield from self._plain(batch)
+            return
+        for batch in batches_of_texts(texts, ENCODED_CHARACTERS):
+            column = pa.array(batch, pa.string())
+            uncut = pc.match_substring_regex(column, self.uncut)
+            whole = self._plain(column.filter(uncut).to_pylist())
+            joined = self._joined(pc.if_else(uncut, "", column))
+            for text, is_whole in zip(joined, uncut, strict=True):
+                yield next(whole) if is_whole.as_py() else text.as_py()
 
 
 @lru_cache(maxsize=1)
 def text_encoder(model: str) -> TextEncoder:
-    """One encoder per worker process, so that its memory outlives a task."""
+    """One encoder per worker process, so that its tables outlive a task."""
     return TextEncoder(model)

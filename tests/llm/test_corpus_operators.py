@@ -162,6 +162,15 @@ def test_words_encoded_once_give_the_ids_of_a_plain_call(name):
     assert [np.frombuffer(ids, encoder.dtype).tolist() for ids in encoder.encode(texts)] == [e.ids for e in plain]
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_a_word_is_encoded_once_whatever_signs_follow(name, monkeypatch):
+    encoder, asked = word_ids.TextEncoder(tokenizer_json(name)), []
+    unit = encoder._unit
+    monkeypatch.setattr(encoder, "_unit", lambda text: asked.append(text) or unit(text))
+    assert len(list(encoder.encode([f"harbour{sign}" for sign in (".", ",", ";", "?!", "'s", ")")] * 2))) == 12
+    assert asked.count("harbour") == 1
+
+
 def test_forgotten_words_are_encoded_again(monkeypatch):
     monkeypatch.setattr(word_ids, "REMEMBERED_CHARACTERS", 4)
     asked = []
