@@ -180,6 +180,9 @@ class TextEncoder:
             joined = self._joined(pc.if_else(uncut, "", column))
             for text, is_whole in zip(joined, uncut, strict=True):
                 yield next(whole) if is_whole.as_py() else text.as_py()
+            del column, uncut, joined
+            # Idle workers would keep what Arrow no longer uses.
+            pa.default_memory_pool().release_unused()
 
 
 @lru_cache(maxsize=1)
